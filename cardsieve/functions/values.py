@@ -3,6 +3,7 @@
 Expressions that repeat for every feature are built as text, which Spark parses in one call.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,16 @@ def name_list(names: Iterable[str]) -> str:
 
 def double_literal(value: float | None) -> str:
     """A double that Spark reads back bit for bit."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
+
+
+def pick_text(texts: Iterable[str], index: str) -> str:
+    """The one of ``texts`` that the zero-based ``index`` points to."""
+    # As hex, any text survives quoting, escape settings and variable substitution.
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return f"CAST(array({literals}) AS array<string>)[{index}]"
 
 
 def is_finite(name: str) -> str:

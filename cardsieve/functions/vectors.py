@@ -1,6 +1,6 @@
 """Vectors as ``array<double>`` columns, and their passage to and from NumPy."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,6 @@ def is_complete(name: str, width: int) -> str:
     )
 
 
-def squared_distance(first: str, second: str, width: int) -> str:
-    """SQL for the squared Euclidean distance, unrolled so that it is compiled, not interpreted."""
-    return " + ".join(f"pow({quoted(first)}[{i}] - {quoted(second)}[{i}], 2)" for i in range(width))
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix; null elements become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -35,6 +30,15 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def group_rows(table: pa.Table, keys: Sequence[str]) -> dict[tuple, np.ndarray]:
+    """The row indices of each distinct key of an Arrow table."""
+    indexed = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
+    groups = indexed.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    rows = groups["_row_list"].combine_chunks()
+    pieces = np.split(rows.flatten().to_numpy(), rows.offsets.to_numpy()[1:-1])
+    return dict(zip(zip(*(groups[key].to_pylist() for key in keys), strict=True), pieces))
+
+
 def to_arrow(values: np.ndarray) -> pa.Array:
     """A NumPy column as an Arrow column; the rows of a matrix become arrays."""
     if values.ndim == 1:

@@ -1,7 +1,7 @@
 """Finding and removing repeated rows.
 
 Rows are copies when they agree in every column but their id. Null equals NaN and 0.0 equals -0.0.
-Everything is a hash aggregation on the content itself, so each task pools its own copies before the
+Everything is an aggregation on the content itself, so each task pools its own copies before the
 shuffle and no fingerprint collision can merge two different rows.
 """
 
@@ -10,41 +10,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.values import floating_columns, quoted
+from cardsieve.functions.values import floating_columns, name_list, quoted
+
+BROADCAST_FINGERPRINTS = 5_000_000
 
 # Doubles are compared as arrays, which keeps generated code short. One bigint holds an array's signs.
 _ARRAY_WIDTH = 60
 
-BROADCAST_FINGERPRINTS = 5_000_000
 
-
-class Content:
-    """SQL that packs columns into one comparable struct named ``_content``, and unpacks them again."""
+class _Content:
+    """SQL that packs a table's columns into a few grouping ``keys``, and unpacks them again."""
 
     def __init__(self, frame: DataFrame, ignore: Sequence[str]):
-        kinds = dict(frame.dtypes)
-        self.columns = [name for name in frame.columns if name not in ignore]
-        doubles = sorted(name for name in self.columns if kinds[name] == "double")
+        self._columns = [name for name in frame.columns if name not in ignore]
+        self._floating = set(floating_columns(frame))
+        doubles = [name for name, kind in frame.dtypes if kind == "double" and name not in ignore]
+        self._others = [name for name in self._columns if name not in doubles]
         self.arrays = {
             f"_doubles_{start}": doubles[start : start + _ARRAY_WIDTH]
             for start in range(0, len(doubles), _ARRAY_WIDTH)
         }
-        self._others = sorted(set(self.columns) - set(doubles))
-        self._floating = set(floating_columns(frame))
-
-    def packed(self) -> str:
-        """The struct. Its fields follow the column names, not their order in the table."""
-        fields = [f"{self._value(name)} AS {quoted(name)}" for name in self._others]
-        for array, names in self.arrays.items():
-            fields.append(f"array({', '.join(map(self._value, names))}) AS {array}")
-        return f"struct({', '.join(fields)}) AS _content"
-
-    def unpacked(self, arrays_in: str = "_content.") -> list[str]:
-        """The original columns, in their original order."""
-        source = {name: f"_content.{quoted(name)}" for name in self._others}
-        for array, names in self.arrays.items():
-            source |= {name: f"{arrays_in}{array}[{i}]" for i, name in enumerate(names)}
-        return [f"{source[name]} AS {quoted(name)}" for name in self.columns]
+        self.keys = [*map(quoted, self._others), *self.arrays]
+
+    def packed(self) -> list[str]:
+        arrays = (f"array({', '.join(map(self._value, names))})" for names in self.arrays.values())
+        values = [*map(self._value, self._others), *arrays]
+        return [f"{value} AS {key}" for value, key in zip(values, self.keys, strict=True)]
+
+    def unpacked(self) -> list[str]:
+        elements = {
+            name: f"get({array}, {i}) AS {quoted(name)}"
+            for array, names in self.arrays.items()
+            for i, name in enumerate(names)
+        }
+        return [elements.get(name, quoted(name)) for name in self._columns]
 
     def _value(self, name: str) -> str:
         return f"nanvl({quoted(name)}, NULL)" if name in self._floating else quoted(name)
@@ -55,12 +54,12 @@ def group_copies(frame: DataFrame, row_id: str = "row_id") -> DataFrame:
 
     In the content NaN is null and -0.0 is 0.0, which suits any statistic.
     """
-    content = Content(frame, [row_id])
+    content = _Content(frame, [row_id, "row_no"])
     row_id = quoted(row_id)
     aggregates = (f"min({row_id}) AS {row_id}", f"max({row_id}) AS last_id", "count(*) AS n_copies")
     return (
-        frame.selectExpr(row_id, content.packed())
-        .groupBy("_content")
+        frame.selectExpr(row_id, *content.packed())
+        .groupBy(*content.keys)
         .agg(*map(F.expr, aggregates))
         .selectExpr(row_id, "last_id", "n_copies", *content.unpacked())
     )
@@ -71,27 +70,25 @@ def first_copies(frame: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFr
 
     A ``row_no`` from an earlier numbering is no part of the content and is dropped.
     """
-    content = Content(frame, [*order, "row_no"])
-    ids = list(map(quoted, order))
-    place, restored_ids = ids[0], [f"_place AS {ids[0]}"]
-    if len(ids) > 1:
-        place, restored_ids = f"struct({', '.join(ids)})", ["_place.*"]
+    content = _Content(frame, [*order, "row_no"])
+    ids = name_list(order)
+    place, restored_ids = (ids, f"_place AS {ids}") if len(order) == 1 else (f"struct({ids})", "_place.*")
     # Grouping turns -0.0 into 0.0, so the first copy's negative zeros ride along as bits.
+    signs = (F.expr(f"min_by({_zero_signs(array)}, _place) AS _signs{array}") for array in content.arrays)
     return (
-        frame.selectExpr(f"{place} AS _place", content.packed())
-        .groupBy("_content")
-        .agg(
-            F.expr("min(_place) AS _place"),
-            *(F.expr(f"min_by({_zero_signs(array)}, _place) AS _signs{array}") for array in content.arrays),
-        )
-        .selectExpr("_place", "_content", *map(_with_zero_signs, content.arrays))
-        .selectExpr(*restored_ids, *content.unpacked(arrays_in=""))
+        frame.selectExpr(f"{place} AS _place", *content.packed())
+        .groupBy(*content.keys)
+        .agg(F.expr("min(_place) AS _place"), *signs)
+        .withColumns({array: F.expr(_with_zero_signs(array)) for array in content.arrays})
+        .selectExpr(restored_ids, *content.unpacked())
     )
 
 
-def without_known_content(new: DataFrame, known: DataFrame, most_rows: int, row_id: str = "row_id") -> DataFrame:
-    """The rows of ``new``, which has at most ``most_rows`` and no copies, whose content is not in ``known``."""
-    content = Content(new, [row_id]).packed()
+def without_known_content(
+    new: DataFrame, known: DataFrame, most_rows: int, row_id: str = "row_id"
+) -> DataFrame:
+    """The rows of ``new``, which has no copies and at most ``most_rows``, whose content ``known`` lacks."""
+    content = f"struct({', '.join(_Content(new, [row_id]).packed())}) AS _content"
     new, known = new.selectExpr("*", content), known.selectExpr(content)
     if most_rows <= BROADCAST_FINGERPRINTS:
         # Known rows that cannot match are dropped where they lie, instead of being shuffled.
@@ -101,10 +98,10 @@ def without_known_content(new: DataFrame, known: DataFrame, most_rows: int, row_
 
 
 def _zero_signs(array: str) -> str:
-    bits = f"aggregate(reverse(_content.{array}), 0L, (bits, x) -> bits * 2 + if(x = 0 AND pow(x, -1) < 0, 1, 0))"
-    return f"if(array_contains(_content.{array}, 0D), {bits}, 0L)"
+    bits = f"aggregate(reverse({array}), 0L, (bits, x) -> bits * 2 + if(x = 0 AND pow(x, -1) < 0, 1, 0))"
+    return f"if(array_contains({array}, 0D), {bits}, 0L)"
 
 
 def _with_zero_signs(array: str) -> str:
-    signed = f"transform(_content.{array}, (x, i) -> if(getbit(_signs{array}, i) = 1, -x, x))"
-    return f"if(_signs{array} = 0, _content.{array}, {signed}) AS {array}"
+    signed = f"transform({array}, (x, i) -> if(getbit(_signs{array}, i) = 1, -abs(x), x))"
+    return f"if(_signs{array} = 0, {array}, {signed})"

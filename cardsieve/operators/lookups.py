@@ -6,14 +6,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cardsieve.errors import DataError
 from cardsieve.functions.values import quoted
-from cardsieve.session import materialize_measured
+from cardsieve.session import materialize, materialize_measured
 
+MODEL_ROWS = 10_000
 SMALL_TABLE_ROWS = 10_000
-LARGE_GROUP_ROWS = 50_000
+LARGE_GROUP_ROWS = 20_000
+BROADCAST_BYTES = 64 << 20
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -23,11 +25,17 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def fields_of(frame: DataFrame, names: Sequence[str]) -> str:
+    """The named columns and their types, as part of a schema string."""
+    kinds = dict(frame.dtypes)
+    return ", ".join(f"{quoted(name)} {kinds[name]}" for name in names)
+
+
 def collect_bounded(frame: DataFrame, what: str) -> list[Row]:
     """Collect a table that is small by nature, such as classes or model weights; fail if it is not."""
-    rows = frame.take(SMALL_TABLE_ROWS + 1)
-    if len(rows) > SMALL_TABLE_ROWS:
-        raise DataError(f"Expected at most {SMALL_TABLE_ROWS:,} {what}, but there are more")
+    rows = frame.take(MODEL_ROWS + 1)
+    if len(rows) > MODEL_ROWS:
+        raise DataError(f"Expected at most {MODEL_ROWS:,} {what}, but there are more")
     return rows
 
 
@@ -37,28 +45,54 @@ def collect_if_small(frame: DataFrame) -> pa.Table | None:
     return table if table.num_rows <= SMALL_TABLE_ROWS else None
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Compute a table that is usually small: hold it at hand if it is, else in the shared folder."""
+    table = collect_if_small(frame)
+    return materialize(frame) if table is None else frame.sparkSession.createDataFrame(table)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other, as they do in ``groupBy``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
+    condition = " AND ".join(
+        f"{quoted(key)} {'<=>' if left.schema[key].nullable else '='} {quoted(alias)}"
+        for key, alias in aliases.items()
+    )
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Give each row the columns of its group. ``groups`` has one row per key, with its row count.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, largest: int | None = None
+) -> DataFrame:
+    """Give each row the columns of its group. ``groups`` has one row per key, with its row count ``size``.
 
-    Few groups are broadcast. Of many, only those above a fixed share of all rows are, which bounds
-    their number; the rest go through a shuffle in which no key is heavy.
+    The groups are measured and, if they fit, broadcast. Otherwise only those above a fixed share of all
+    rows are, which bounds their number; the rest go through a shuffle in which no key is heavy. A caller
+    who knows that even the ``largest`` group is light saves the measuring.
     """
+    if largest is not None and largest <= LARGE_GROUP_ROWS:
+        return join_null_safe(rows, groups, keys)
     table = collect_if_small(groups)
     if table is not None:
         return join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(table)), keys)
 
     size = quoted(size)
-    groups, sizes = materialize_measured(groups, total=f"sum({size})", largest=f"max({size})")
-    threshold = max(LARGE_GROUP_ROWS, int(sizes["total"]) // SMALL_TABLE_ROWS)
-    if sizes["largest"] <= threshold:
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in groups.schema)
+    groups, measured = materialize_measured(
+        groups, total=f"sum({size})", largest=f"max({size})", n_bytes=f"sum({row_bytes})"
+    )
+    if measured["n_bytes"] <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(groups), keys)
+    threshold = max(LARGE_GROUP_ROWS, measured["total"] // SMALL_TABLE_ROWS)
+    if measured["largest"] <= threshold:
         return join_null_safe(rows, groups, keys)
     heavy = F.broadcast(groups.where(f"{size} > {threshold}"))
     other_rows = join_null_safe(rows, heavy, keys, "left_anti")
     return join_null_safe(rows, heavy, keys).unionByName(join_null_safe(other_rows, groups, keys))
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for roughly how much memory a value takes."""
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (sum, x) -> sum + {_bytes_of('x', kind.elementType)}), 8)"
+    return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8L"

@@ -12,7 +12,12 @@ from cardsieve.operators.lookups import collect_if_small
 from cardsieve.session import materialize
 
 ID_RANGE_BITS = 14
-RUNNING_TOTAL_RANGES = 256
+
+
+def in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``range_no``, which never falls along ``order`` and gives each task a similar share of the rows."""
+    # Range bounds come from a sample, so they are fixed before several branches depend on them.
+    return materialize(frame.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
 
 
 def with_preceding_total(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -25,14 +30,11 @@ def with_preceding_total(frame: DataFrame, order: Sequence[str], amount: str, na
     if table is not None:
         return _small_running_total(frame.sparkSession, table, order, amount, name)
 
-    # Range bounds come from a sample, so they are fixed before two branches depend on them.
-    ranged = materialize(
-        frame.repartitionByRange(RUNNING_TOTAL_RANGES, *order).withColumn("_range", F.spark_partition_id())
-    )
-    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
-    offsets = _small_running_total(frame.sparkSession, totals.toArrow(), ["_range"], "_total", "_start")
-    running = f"sum({quoted(amount)}) OVER (PARTITION BY _range ORDER BY {name_list(order)})"
-    return ranged.join(offsets, "_range").selectExpr(
+    ranged = in_ranges(frame, order)
+    totals = ranged.groupBy("range_no").agg(F.sum(amount).alias("_total"))
+    offsets = _small_running_total(frame.sparkSession, totals.toArrow(), ["range_no"], "_total", "_start")
+    running = f"sum({quoted(amount)}) OVER (PARTITION BY range_no ORDER BY {name_list(order)})"
+    return ranged.join(offsets, "range_no").selectExpr(
         *map(quoted, frame.columns), f"_start + {running} - {quoted(amount)} AS {quoted(name)}"
     )
 

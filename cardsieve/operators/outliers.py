@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import double_literal, quoted
-from cardsieve.operators.lookups import join_groups
-from cardsieve.operators.quantiles import QUARTILES, exact_quartiles, finite_values, quartiles_of_values
+from cardsieve.operators.lookups import fields_of, join_null_safe, small_frame
+from cardsieve.operators.quantiles import QUARTILES, QUARTILES_SCHEMA, exact_quartiles, finite_values
 
 FENCE_WIDTH = 1.5
 
@@ -31,12 +31,11 @@ class Fences:
 
 def fit_fences(frame: DataFrame, column: str, weight: str | None = None) -> Fences:
     """Fit fences on the exact quartiles of a column's finite values."""
-    found = exact_quartiles(frame, [column], weight=weight).collect()
-    if not found:
+    found = exact_quartiles(frame, [column], weight=weight).get((column,))
+    if found is None:
         return Fences()
-    (row,) = found
-    reach = FENCE_WIDTH * (row.q3 - row.q1)
-    return Fences(row.n, row.q1, row.q3, row.q1 - reach, row.q3 + reach)
+    reach = FENCE_WIDTH * (found.q3 - found.q1)
+    return Fences(found.n, found.q1, found.q3, found.q1 - reach, found.q3 + reach)
 
 
 def fence_report(frame: DataFrame, column: str, fences: Fences, weight: str | None = None) -> DataFrame:
@@ -54,12 +53,16 @@ def fence_report(frame: DataFrame, column: str, fences: Fences, weight: str | No
 
 
 def box_stats(frame: DataFrame, column: str, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Per group: quartiles, the furthest values inside the group's own fences, and the count outside."""
-    values = finite_values(frame, [column], by, weight)
+    """For each of a few groups: quartiles, the furthest values inside its fences, and the count outside."""
+    boxes = small_frame(
+        frame.sparkSession,
+        [(*group, *found) for (*group, _), found in exact_quartiles(frame, [column], by, weight).items()],
+        f"{fields_of(frame, by)}, {QUARTILES_SCHEMA}",
+    )
     reach = f"{FENCE_WIDTH}D * (q3 - q1)"
     within = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
     return (
-        join_groups(values, quartiles_of_values(values, by), by, size="n")
+        join_null_safe(finite_values(frame, [column], by, weight), F.broadcast(boxes), by)
         .groupBy(*by, "n", *QUARTILES)
         .agg(
             F.expr(f"min(if({within}, value, NULL)) AS whisker_low"),

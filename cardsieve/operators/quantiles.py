@@ -1,90 +1,29 @@
-"""Exact order statistics and quartiles for groups of any size and number.
-
-Spark's ``percentile`` holds all of a group's values in one task. Here a group is only ever reduced
-to a histogram. The slot that holds a wanted rank becomes a bracket, the next pass makes a finer
-histogram of that bracket, and the last one counts its values one by one. Two passes read the whole
-input; any further ones read only what lies inside the brackets.
-"""
+"""Quartiles of finite values. Exact ones interpolate linearly at the zero-based rank ``p * (n - 1)``."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.values import finite_or_null, is_finite, name_list, quoted
+from cardsieve.functions.values import is_finite, name_list, quoted
 from cardsieve.functions.vectors import vector_of
-from cardsieve.operators.lookups import collect_if_small, join_null_safe
-from cardsieve.session import materialize, materialize_measured
+from cardsieve.operators.lookups import join_null_safe
+from cardsieve.operators.numbering import in_ranges
+from cardsieve.operators.selection import Selected, select_ranks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+QUARTILES_SCHEMA = "n bigint, q1 double, median double, q3 double"
 
-SORTABLE_BRACKET_ROWS = 100_000
-SLOTS_PER_BRACKET = 1024
-
-# The first histogram needs no knowledge of the data: its slots are 6% wide on a signed log scale.
-_BAND = "if(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 800) * 16))"
-
-
-def order_statistics(values: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
-    """The values at given zero-based ranks of each group: ``(*keys, n, rank, value)``.
-
-    ``values`` has the (one or more) keys, a finite ``value`` and the integer ``weight`` with which it
-    counts. ``ranks`` is SQL for an array of ranks; it may use the keys and the group's size ``n``.
-    """
-    group = name_list(keys)
-    values = values.selectExpr(*map(quoted, keys), "value", "weight", f"{_BAND} AS band")
-    slots = _histogram(values, [*keys, "band"]).selectExpr(
-        "*", f"sum(inside) OVER (PARTITION BY {group}) AS n", "0L AS start"
-    )
-    brackets = _slots_with_ranks(slots, keys, ranks, within=group)
-
-    pooled = False
-    while True:
-        brackets, broadcast, widest = _settle(brackets)
-        if not broadcast and not pooled:
-            # The join below will shuffle, so ties are pooled first and cannot crowd one task.
-            values = values.groupBy(*keys, "band", "value").agg(F.expr("sum(weight) AS weight"))
-            pooled = True
-        inside = join_null_safe(values, brackets, [*keys, "band"]).where("value BETWEEN low AND high")
-        if widest <= SORTABLE_BRACKET_ROWS:
-            break
-        inside = materialize(inside)
-        values = inside.select(*keys, "band", "value", "weight")
-        slot = f"floor(try_divide(value - low, high - low) * {SLOTS_PER_BRACKET}) AS slot"
-        slots = _histogram(inside.selectExpr("*", slot), [*keys, "band", "n", "start", "slot"])
-        brackets = _slots_with_ranks(slots, keys, ranks, within=f"{group}, start")
-
-    slots = _histogram(inside, [*keys, "band", "n", "start", "value"]).repartition(*keys)
-    return _slots_with_ranks(slots, keys, ranks, within=f"{group}, start").selectExpr(
-        *map(quoted, keys),
-        "n",
-        f"explode(filter(array_distinct({ranks}), r -> r >= start AND r < start + inside)) AS rank",
-        "low AS value",
-    )
-
-
-def _histogram(values: DataFrame, slot: Sequence[str]) -> DataFrame:
-    aggregates = ("sum(weight) AS inside", "min(value) AS low", "max(value) AS high")
-    return values.groupBy(*slot).agg(*map(F.expr, aggregates))
-
-
-def _slots_with_ranks(slots: DataFrame, keys: Sequence[str], ranks: str, within: str) -> DataFrame:
-    """Give each slot the rank at which it starts, and keep those that hold a wanted rank."""
-    start = f"start + sum(inside) OVER (PARTITION BY {within} ORDER BY low) - inside AS start"
-    return slots.selectExpr(*map(quoted, keys), "band", "n", "inside", "low", "high", start).where(
-        f"exists({ranks}, r -> r >= start AND r < start + inside)"
-    )
 
+class Quartiles(NamedTuple):
+    """The number of values and their quartiles; the defaults describe no values at all."""
 
-def _settle(brackets: DataFrame) -> tuple[DataFrame, bool, int]:
-    """Compute the brackets; tell whether they are broadcast, and the size of the largest unresolved one."""
-    table = collect_if_small(brackets)
-    if table is None:
-        stored, measured = materialize_measured(brackets, widest="max(if(low < high, inside, 0))")
-        return stored, False, measured["widest"]
-    widest = pc.max(table.filter(pc.field("low") < pc.field("high"))["inside"]).as_py()
-    return F.broadcast(brackets.sparkSession.createDataFrame(table)), True, widest or 0
+    n: int = 0
+    q1: float | None = None
+    median: float | None = None
+    q3: float | None = None
 
 
 def finite_values(
@@ -98,42 +37,63 @@ def finite_values(
     ).where(is_finite("value"))
 
 
-def quartiles_of_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, n, q1, median, q3)`` of weighted values, interpolated linearly at rank ``p * (n - 1)``."""
-    places = {name: f"({share}D * (n - 1))" for name, share in QUARTILES.items()}
-    ranks = ", ".join(f"floor({place}), ceil({place})" for place in places.values())
+def exact_quartiles(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> dict[tuple, Quartiles]:
+    """Quartiles by ``(*by, column)``, for a handful of groups; pairs without a finite value are absent."""
 
-    def interpolated(name: str, place: str) -> str:
-        lower = f"max(if(rank = floor({place}), value, NULL))"
-        upper = f"max(if(rank = ceil({place}), value, NULL))"
-        return f"{lower} + ({upper} - {lower}) * ({place} - floor({place})) AS {name}"
+    def ranks(group: tuple, n: int) -> set[int]:
+        return {near(share * (n - 1)) for share in QUARTILES.values() for near in (math.floor, math.ceil)}
 
-    return (
-        order_statistics(values, keys, f"array({ranks})")
-        .groupBy(*keys, "n")
-        .agg(*(F.expr(interpolated(name, place)) for name, place in places.items()))
+    def interpolate(selected: Selected, share: float) -> float:
+        place = share * (selected.n - 1)
+        lower, upper = selected.values[math.floor(place)], selected.values[math.ceil(place)]
+        return lower + (upper - lower) * (place % 1)
+
+    found = select_ranks(finite_values(frame, columns, by, weight), [*by, "pos"], ranks)
+    return {
+        (*group, columns[pos]): Quartiles(selected.n, *(interpolate(selected, p) for p in QUARTILES.values()))
+        for (*group, pos), selected in found.items()
+    }
+
+
+def quartiles_per_group(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """``(*by, n, q1, median, q3)`` for any number of groups, however uneven their sizes.
+
+    Ties are pooled and the rest is cut into ranges, so a large group spans many tasks. The ranges' totals
+    tell which pieces of a group hold a wanted rank, and only those are sorted.
+    """
+    group = name_list(by)
+    pooled = finite_values(frame, [column], by).groupBy(*by, "value").agg(F.expr("count(*) AS weight"))
+    ranged = in_ranges(pooled, [*by, "value"])
+    places = {name: f"({share}D * (n - 1))" for name, share in QUARTILES.items()}
+    pieces = (
+        ranged.groupBy(*by, "range_no")
+        .agg(F.expr("sum(weight) AS size"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER (PARTITION BY {group}) AS n",
+            f"sum(size) OVER (PARTITION BY {group} ORDER BY range_no) - size AS start",
+        )
+        .where(" OR ".join(f"{place} > start - 1 AND {place} < start + size" for place in places.values()))
     )
 
+    def interpolated(place: str) -> str:
+        lower, upper = (f"min(if(reached > {near}({place}), value, NULL))" for near in ("floor", "ceil"))
+        return f"{lower} + ({upper} - {lower}) * ({place} % 1)"
 
-def exact_quartiles(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """``(*by, pos, n, q1, median, q3)`` for every group and column that has finite values."""
-    return quartiles_of_values(finite_values(frame, columns, by, weight), [*by, "pos"])
+    return (
+        join_null_safe(ranged, pieces, [*by, "range_no"])
+        .selectExpr("*", f"start + sum(weight) OVER (PARTITION BY {group}, range_no ORDER BY value) AS reached")
+        .groupBy(*by, "n")
+        .agg(*(F.expr(f"{interpolated(place)} AS {name}") for name, place in places.items()))
+    )
 
 
-def sketched_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """``(pos, n, q1, median, q3)`` from a single pass, each quartile within ``rank_error * n`` ranks."""
+def sketched_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> dict[tuple, Quartiles]:
+    """Quartiles by ``(column,)`` from a single pass, each within ``rank_error * n`` ranks of the exact one."""
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
     # Half of the allowance is held back for the error that merging many sketches can add.
-    accuracy = int(2 / rank_error)
-    return (
-        frame.selectExpr(f"posexplode({vector_of(columns)}) AS (pos, value)")
-        .selectExpr("pos", f"{finite_or_null('value')} AS value")
-        .groupBy("pos")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr(f"percentile_approx(value, array({shares}), {accuracy}) AS estimates"),
-        )
-        .selectExpr("pos", "n", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
-    )
+    estimates = F.expr(f"percentile_approx(value, array({shares}), {int(2 / rank_error)})")
+    found = finite_values(frame, columns).groupBy("pos").agg(F.count("*"), estimates).collect()
+    return {(columns[pos],): Quartiles(n, *quartiles) for pos, n, quartiles in found}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.draws import SEED, random_key
 from cardsieve.functions.values import quoted
 from cardsieve.operators.lookups import collect_bounded
-from cardsieve.operators.quantiles import order_statistics
+from cardsieve.operators.selection import select_ranks
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -60,8 +60,8 @@ def stratified_split(
     key = random_key(f"bigint({quoted(row_id)})", "split", seed)
     labelled = frame.where(f"{quoted(label)} IS NOT NULL")
     keys = labelled.selectExpr(quoted(label), f"{key} AS value", "1L AS weight")
-    last_in_train = order_statistics(keys, [label], f"array({per_class(label, quotas)} - 1)")
-    cutoffs = dict(collect_bounded(last_in_train.select(label, "value"), "classes"))
+    last_in_train = select_ranks(keys, [label], lambda group, n: [quotas[group[0]] - 1])
+    cutoffs = {group[0]: cutoff for group, found in last_in_train.items() for cutoff in found.values.values()}
     return labelled.selectExpr("*", f"if({key} <= {per_class(label, cutoffs)}, 'train', 'test') AS split")
 
 
@@ -74,8 +74,8 @@ def nested_samples(
     """
     key = random_key(f"bigint({quoted(row_id)})", "sample", seed)
     keys = frame.selectExpr("0 AS pool", f"{key} AS value", "1L AS weight")
-    ranks = ", ".join(f"{size}L" for size in sizes.values())
-    first_left_out = dict(order_statistics(keys, ["pool"], f"array({ranks})").select("rank", "value").collect())
+    found = select_ranks(keys, ["pool"], lambda group, n: sizes.values())
+    first_left_out = found[(0,)].values if found else {}
     return frame.withColumns(
         {
             name: F.expr(f"{key} < {first_left_out[size]}L" if size in first_left_out else "true")

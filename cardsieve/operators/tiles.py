@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.draws import random_index
-from cardsieve.functions.vectors import to_arrow, to_matrix
-from cardsieve.operators.lookups import collect_if_small, join_groups
+from cardsieve.functions.vectors import group_rows, to_arrow, to_matrix
+from cardsieve.operators.lookups import collect_if_small, fields_of, join_groups
 from cardsieve.session import materialize_measured
 
 MIN_TILE_SIDE, MAX_TILE_SIDE = 1024, 16_384
@@ -28,15 +28,6 @@ Columns = dict[str, np.ndarray]
 Comparison = Callable[[Columns, Columns], Iterable[Columns]]
 
 
-def numpy_columns(table: pa.Table, skip: Sequence[str] = ()) -> Columns:
-    """The columns of a non-empty table that have no nulls, with vectors as matrices."""
-    return {
-        name: to_matrix(column) if pa.types.is_nested(column.type) else column.to_numpy()
-        for name, column in zip(table.column_names, table.columns, strict=True)
-        if name not in skip and not column.null_count
-    }
-
-
 def with_roles(visitors: DataFrame, residents: DataFrame) -> DataFrame:
     """Two tables as the one that ``compare_in_tiles`` takes. Each may have columns of its own."""
     return visitors.selectExpr("*", "false AS resident").unionByName(
@@ -52,23 +43,59 @@ def compare_in_tiles(rows: DataFrame, cell: Sequence[str], compare: Comparison,
     """
     sliced, n_tasks = _slice_cells(rows, cell)
     tile = [*cell, "visitor_slice", "resident_slice"]
-    result = StructType([*(rows.schema[name] for name in cell), *StructType.fromDDL(schema)])
+    result = _result_schema(rows, cell, schema)
     arrow_schema = to_arrow_schema(result)
 
     def compare_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         resident = table["resident"].to_numpy()
-        if resident.all() or not resident.any():
-            return
-        sides = (numpy_columns(table.filter(side), [*tile, "resident"]) for side in (~resident, resident))
-        for found in compare(*sides):
-            columns = [to_arrow(found[name]) for name in arrow_schema.names[len(cell) :]]
-            keys = [pa.repeat(value, len(columns[0])) for value in key[: len(cell)]]
-            yield pa.record_batch([*keys, *columns], names=arrow_schema.names).cast(arrow_schema)
+        if resident.any() and not resident.all():
+            table = table.drop_columns([*tile, "resident"])
+            for found in compare(_to_numpy(table.filter(~resident)), _to_numpy(table.filter(resident))):
+                yield _to_batch(key[: len(cell)], found, arrow_schema)
 
     return sliced.repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(compare_tile, result)
 
 
+def compare_with_few(
+    visitors: DataFrame, residents: DataFrame, cell: Sequence[str], compare: Comparison, schema: str
+) -> DataFrame:
+    """Like ``compare_in_tiles``, for residents such as centroids: if they are few, they go to the visitors."""
+    table = collect_if_small(residents)
+    if table is None:
+        return compare_in_tiles(with_roles(visitors, residents), cell, compare, schema)
+    cells = {key: _to_numpy(table.drop_columns(cell).take(rows)) for key, rows in group_rows(table, cell).items()}
+    result = _result_schema(visitors, cell, schema)
+    arrow_schema = to_arrow_schema(result)
+
+    def compare_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.table, batches):
+            for key, rows in group_rows(batch, cell).items():
+                if key in cells:
+                    for found in compare(_to_numpy(batch.drop_columns(cell).take(rows)), cells[key]):
+                        yield _to_batch(key, found, arrow_schema)
+
+    return visitors.mapInArrow(compare_batches, result)
+
+
+def _result_schema(rows: DataFrame, cell: Sequence[str], schema: str) -> StructType:
+    return StructType.fromDDL(f"{fields_of(rows, cell)}, {schema}")
+
+
+def _to_numpy(table: pa.Table) -> Columns:
+    """The columns of a non-empty table that have no nulls, with vectors as matrices."""
+    return {
+        name: to_matrix(column) if pa.types.is_nested(column.type) else column.to_numpy()
+        for name, column in zip(table.column_names, table.columns, strict=True)
+        if not column.null_count
+    }
+
+
+def _to_batch(key: tuple, found: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    columns = [to_arrow(found[name]) for name in schema.names[len(key) :]]
+    return pa.record_batch([*(pa.repeat(value, len(columns[0])) for value in key), *columns], schema=schema)
+
+
 def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
     """Count each cell's load, copy every row to the tiles of its slice, and choose a number of tasks."""
     spark = rows.sparkSession

@@ -7,7 +7,8 @@ from cardsieve.schema import FEATURES, NOISE
 from cardsieve.sources.tables import complete_points, load_table
 
 FEATURE_LIST = ", ".join(FEATURES)
-NULLED_FEATURES = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in FEATURES)
+# NaN is recognised by its text, because DuckDB may fold isnan away on the strength of Parquet statistics.
+NULLED_FEATURES = ", ".join(f"if({name}::TEXT LIKE '%nan', NULL, {name}) AS {name}" for name in FEATURES)
 ALL_FINITE = " AND ".join(f"isfinite({name})" for name in FEATURES)
 MISSING_CELLS = " + ".join(f"coalesce(isnan({name}), true)::INT" for name in (*FEATURES, "label"))
 QUARTILE_COLUMNS = (
@@ -34,7 +35,7 @@ def late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MAIN_CTE = f"main AS (SELECT row_id, merchant_id, {NULLED_FEATURES}, label FROM card_txns)"
 LATE_CTE = f"""late AS (
-    SELECT row_id, merchant_id, {NULLED_FEATURES}, if(isnan(label), NULL, label) AS label FROM late_txns)"""
+    SELECT row_id, merchant_id, {NULLED_FEATURES}, if(label::TEXT LIKE '%nan', NULL, label) AS label FROM late_txns)"""
 DISTINCT_CTE = f"""{MAIN_CTE},
 firsts AS (SELECT min(row_id) AS row_id, merchant_id, {FEATURE_LIST}, label FROM main GROUP BY ALL)"""
 FENCED_CTE = """fences AS (

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.functions.values import nan_to_null
+from cardsieve.functions.values import nan_to_null, pick_text
 from cardsieve.operators import profile
 from cardsieve.operators.duplicates import group_copies
 from cardsieve.operators.histograms import density_histograms
-from cardsieve.operators.quantiles import exact_quartiles, sketched_quartiles
+from cardsieve.operators.quantiles import quartiles_per_group
 from cardsieve.plans.cleaning import quality_report
 from cardsieve.queries.inputs import (
     DISTINCT_CTE,
@@ -81,8 +81,7 @@ UNION ALL (SELECT 'tail', * FROM main ORDER BY row_id DESC LIMIT 5)"""
 
 def feature_quartiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of every feature for each label, to show where frauds differ."""
-    labelled = main_delivery(spark, data_dir).where("label IS NOT NULL")
-    return profile.quartiles_by_group(labelled, FEATURES, ["label"])
+    return profile.quartiles_by_class(main_delivery(spark, data_dir), FEATURES)
 
 
 FEATURE_QUARTILES_BY_CLASS_SQL = f"""
@@ -92,13 +91,13 @@ FROM ({cells_sql("card_txns")}) WHERE label IS NOT NULL GROUP BY label, feature"
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every feature from a single pass, within a thousandth of the rows in rank."""
-    return profile.for_every_column(sketched_quartiles(main_delivery(spark, data_dir), FEATURES), FEATURES)
+    return profile.estimated_quartiles(main_delivery(spark, data_dir), FEATURES)
 
 
 def amount_quartiles_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact amount quartiles per merchant, however unevenly the transactions are shared."""
     known = main_delivery(spark, data_dir).where("merchant_id IS NOT NULL")
-    return exact_quartiles(known, ["amount"], ["merchant_id"]).drop("pos")
+    return quartiles_per_group(known, "amount", ["merchant_id"])
 
 
 AMOUNT_QUARTILES_BY_MERCHANT_SQL = f"""
@@ -110,7 +109,7 @@ WHERE merchant_id IS NOT NULL AND isfinite(x) GROUP BY merchant_id"""
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 50-bin density histogram of every feature."""
     bins = density_histograms(main_delivery(spark, data_dir), FEATURES)
-    return bins.select(profile.column_name(FEATURES).alias("feature"), "*").drop("pos")
+    return bins.selectExpr(f"{pick_text(FEATURES, 'pos')} AS feature", "*").drop("pos")
 
 
 def histogram_sql(values: str, keys: str) -> str:

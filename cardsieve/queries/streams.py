@@ -7,21 +7,21 @@ from cardsieve.operators.logistic import load_models
 from cardsieve.plans.cleaning import StageCounts
 from cardsieve.queries.evaluation import FRAUD_PRECISION_RECALL_SQL
 from cardsieve.queries.exports import JUDGED_LINES_CTE, unpacked_exports
-from cardsieve.queries.inputs import CLEANED_CTE, DISTINCT_CTE, LATE_CTE, MISSING_CELLS, late_delivery, main_delivery
+from cardsieve.queries.inputs import CLEANED_CTE, DISTINCT_CTE, LATE_CTE, MISSING_CELLS, main_delivery
 from cardsieve.queries.models import PROBABILITIES_CTE
 from cardsieve.schema import ID_COLUMNS, MEASURES
 from cardsieve.session import scratch_location
 from cardsieve.sources.folders import child
 from cardsieve.sources.outputs import read_output
-from cardsieve.sources.tables import load_table
+from cardsieve.sources.tables import load_table, table_path
 from cardsieve.streaming import transactions
 from cardsieve.streaming.exports import file_audit, ingest_arriving_exports
 from cardsieve.streaming.plumbing import paced_reader, replay
 from cardsieve.streaming.scores import monitor_scorers
 
 
-def _replayed(table: DataFrame) -> DataFrame:
-    return replay(table, scratch_location(table.sparkSession, "arrivals"))
+def _arriving(spark: SparkSession, data_dir: str, table: str = "card_txns") -> DataFrame:
+    return replay(spark, table_path(data_dir, table))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ FROM judged LEFT JOIN records USING (file_name, line_no) GROUP BY file_name"""
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of each streamed transaction once, however late its copies arrive."""
     location = scratch_location(spark, "stream-distinct")
-    transactions.drop_repeats(_replayed(main_delivery(spark, data_dir)), location).awaitTermination()
+    transactions.drop_repeats(_arriving(spark, data_dir), location).awaitTermination()
     return spark.read.parquet(child(location, "transactions"))
 
 
@@ -50,7 +50,7 @@ STREAM_DROP_DUPLICATES_SQL = f"WITH {DISTINCT_CTE} SELECT * EXCLUDE (row_id) FRO
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, class balance, gaps and negative amounts of the streamed transactions per hour of event time."""
     location = scratch_location(spark, "stream-quality")
-    transactions.monitor_quality(_replayed(main_delivery(spark, data_dir)), location).awaitTermination()
+    transactions.monitor_quality(_arriving(spark, data_dir), location).awaitTermination()
     return read_output(spark, location, "hourly_quality")
 
 
@@ -64,7 +64,7 @@ FROM card_txns GROUP BY hour_no"""
 def stream_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed late transactions that are frauds or lie within the main delivery's amount fences."""
     fences = StageCounts.of(group_copies(main_delivery(spark, data_dir))).fences
-    arriving = _replayed(late_delivery(spark, data_dir)).select(*ID_COLUMNS, *MEASURES)
+    arriving = _arriving(spark, data_dir, "late_txns").select(*ID_COLUMNS, *MEASURES)
     location = scratch_location(spark, "stream-filter")
     transactions.filter_outliers(arriving, fences, location).awaitTermination()
     return spark.read.parquet(child(location, "transactions"))
@@ -78,7 +78,7 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each streamed transaction and stored model that finds it more likely fraud than not."""
     models = load_models(load_table(spark, data_dir, "stored_models"))
     location = scratch_location(spark, "stream-alerts")
-    transactions.raise_alerts(_replayed(main_delivery(spark, data_dir)), models, location).awaitTermination()
+    transactions.raise_alerts(_arriving(spark, data_dir), models, location).awaitTermination()
     return spark.read.parquet(child(location, "alerts")).drop("batch_no")
 
 
@@ -88,7 +88,7 @@ SELECT row_id, model_name, merchant_id, time_s, amount, probability FROM probabi
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's confusion counts, precision, recall and F1 after all streamed scores."""
-    scores = _replayed(load_table(spark, data_dir, "score_log"))
+    scores = _arriving(spark, data_dir, "score_log")
     location = scratch_location(spark, "stream-metrics")
     monitor_scorers(scores, main_delivery(spark, data_dir), location).awaitTermination()
     return read_output(spark, location, "scorer_metrics")

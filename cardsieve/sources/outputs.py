@@ -34,6 +34,8 @@ def _pending(location: str) -> str:
 
 
 def _write_counted(frame: DataFrame, path: str) -> int:
+    if frame.isLocal():
+        frame = frame.coalesce(1)
     written = Observation()
     frame.observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
     return written.get["n_rows"]

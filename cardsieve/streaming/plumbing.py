@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from cardsieve.session import concurrently
+from cardsieve.session import concurrently, scratch_location
 from cardsieve.sources.folders import child
 from cardsieve.sources.outputs import JobOutput, append_once
 
@@ -73,14 +73,18 @@ def thin_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
-def paced_reader(spark: SparkSession, location: str) -> DataStreamReader:
-    """A reader that spreads the files now at ``location`` over about ``REPLAY_BATCHES`` batches."""
-    n_files = len(spark.read.option("recursiveFileLookup", True).text(location).inputFiles())
-    return spark.readStream.option("maxFilesPerTrigger", max(1, round(n_files / REPLAY_BATCHES)))
+def paced_reader(spark: SparkSession, source: str) -> DataStreamReader:
+    """A reader that spreads the files now at ``source`` over about ``REPLAY_BATCHES`` batches."""
+    n_files = len(spark.read.option("recursiveFileLookup", True).text(source).inputFiles())
+    per_batch = math.ceil(n_files / REPLAY_BATCHES) if n_files > REPLAY_BATCHES + 1 else 1
+    return spark.readStream.option("maxFilesPerTrigger", per_batch)
 
 
-def replay(table: DataFrame, location: str) -> DataFrame:
-    """A stored table as a stream of several batches, by way of a copy at a new location."""
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / REPLAY_BATCHES)).parquet(location)
-    return paced_reader(spark, location).schema(table.schema).parquet(location)
+def replay(spark: SparkSession, source: str) -> DataFrame:
+    """A stored Parquet table as a stream of several batches. One with too few files is first copied to more."""
+    table = spark.read.parquet(source)
+    if len(table.inputFiles()) < REPLAY_BATCHES:
+        source = scratch_location(spark, "arrivals")
+        per_file = math.ceil(table.count() / REPLAY_BATCHES**2)
+        table.write.option("maxRecordsPerFile", per_file).option("parquet.enable.dictionary", False).parquet(source)
+    return paced_reader(spark, source).schema(table.schema).parquet(source)
