@@ -27,7 +27,7 @@ from cardsieve.functions.draws import SEED, random_fraction
 from cardsieve.functions.vectors import to_matrix
 from cardsieve.operators.tiles import Columns
 
-MIN_CELL_ROWS, CELL_ROWS = 1024, 4096
+MIN_CELL_ROWS, CELL_ROWS = 1024, 16_384
 MAX_CELLS = 8192
 
 _SAMPLE_ROWS_PER_CELL = 32

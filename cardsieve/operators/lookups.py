@@ -1,6 +1,8 @@
 """Size-checked collects and broadcasts, and a join that tolerates very large groups."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cardsieve.errors import DataError
 from cardsieve.functions.values import quoted
-from cardsieve.session import materialize, materialize_measured
+from cardsieve.session import materialize_measured
 
 MODEL_ROWS = 10_000
 SMALL_TABLE_ROWS = 10_000
@@ -39,16 +41,34 @@ def collect_bounded(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def collect_if_small(frame: DataFrame) -> pa.Table | None:
-    """The whole table if it is small enough to broadcast, else None."""
-    table = frame.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    return table if table.num_rows <= SMALL_TABLE_ROWS else None
+@dataclass(frozen=True)
+class Settled:
+    """A table that has been computed once and measured. A very small one is also at hand as ``table``."""
 
+    frame: DataFrame
+    table: pa.Table | None
+    measured: dict[str, Any]
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute a table that is usually small: hold it at hand if it is, else in the shared folder."""
-    table = collect_if_small(frame)
-    return materialize(frame) if table is None else frame.sparkSession.createDataFrame(table)
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor may be given a copy."""
+        return self.measured["n_bytes"] <= BROADCAST_BYTES
+
+    def to_arrow(self) -> pa.Table:
+        """All rows of a table that ``fits_broadcast``."""
+        return self.frame.toArrow() if self.table is None else self.table
+
+
+def settle(frame: DataFrame, **aggregates: str) -> Settled:
+    """Compute a table of unknown size, measuring its size and the named SQL aggregates on the way."""
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
+    stored, measured = materialize_measured(
+        frame, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates
+    )
+    if measured["n_rows"] > SMALL_TABLE_ROWS or measured["n_bytes"] > BROADCAST_BYTES:
+        return Settled(stored, None, measured)
+    table = stored.toArrow()
+    return Settled(frame.sparkSession.createDataFrame(table), table, measured)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,16 +92,13 @@ def join_groups(
     """
     if largest is not None and largest <= LARGE_GROUP_ROWS:
         return join_null_safe(rows, groups, keys)
-    table = collect_if_small(groups)
-    if table is not None:
-        return join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(table)), keys)
+    if groups.isLocal():
+        return join_null_safe(rows, F.broadcast(groups), keys)
 
     size = quoted(size)
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in groups.schema)
-    groups, measured = materialize_measured(
-        groups, total=f"sum({size})", largest=f"max({size})", n_bytes=f"sum({row_bytes})"
-    )
-    if measured["n_bytes"] <= BROADCAST_BYTES:
+    settled = settle(groups, total=f"sum({size})", largest=f"max({size})")
+    groups, measured = settled.frame, settled.measured
+    if settled.fits_broadcast:
         return join_null_safe(rows, F.broadcast(groups), keys)
     threshold = max(LARGE_GROUP_ROWS, measured["total"] // SMALL_TABLE_ROWS)
     if measured["largest"] <= threshold:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import name_list, quoted
-from cardsieve.operators.lookups import collect_if_small
+from cardsieve.operators.lookups import settle
 from cardsieve.session import materialize
 
 ID_RANGE_BITS = 14
@@ -26,11 +26,11 @@ def with_preceding_total(frame: DataFrame, order: Sequence[str], amount: str, na
     A small table comes back marked for broadcast. A large one is cut into ranges, which are summed
     apart and offset by the totals of the ranges before them.
     """
-    table = collect_if_small(frame)
-    if table is not None:
-        return _small_running_total(frame.sparkSession, table, order, amount, name)
+    settled = settle(frame)
+    if settled.table is not None:
+        return _small_running_total(frame.sparkSession, settled.table, order, amount, name)
 
-    ranged = in_ranges(frame, order)
+    ranged = in_ranges(settled.frame, order)
     totals = ranged.groupBy("range_no").agg(F.sum(amount).alias("_total"))
     offsets = _small_running_total(frame.sparkSession, totals.toArrow(), ["range_no"], "_total", "_start")
     running = f"sum({quoted(amount)}) OVER (PARTITION BY range_no ORDER BY {name_list(order)})"

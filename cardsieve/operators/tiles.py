@@ -1,4 +1,4 @@
-"""Comparing vectors cell by cell, in tasks of bounded size.
+"""Comparing vectors cell by cell, in pieces of bounded size.
 
 Distance operators name, for each vector, the one cell where it *resides* and the cells that it must
 *visit*. However crowded a cell is, its residents and visitors are hashed into slices, and each pair of
@@ -8,9 +8,11 @@ pairs or sums, so the pairs themselves never become rows.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,18 +20,19 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.draws import random_index
 from cardsieve.functions.vectors import group_rows, to_arrow, to_matrix
-from cardsieve.operators.lookups import collect_if_small, fields_of, join_groups
-from cardsieve.session import materialize_measured
+from cardsieve.operators.lookups import fields_of, join_groups, settle
 
-MIN_TILE_SIDE, MAX_TILE_SIDE = 1024, 16_384
+MIN_TILE_SIDE, MAX_TILE_SIDE = 2048, 32_768
 ROWS_PER_TASK = 500_000
 
+_OUTPUT_BATCH_ROWS = 10_000
+
 Columns = dict[str, np.ndarray]
 Comparison = Callable[[Columns, Columns], Iterable[Columns]]
 
 
 def with_roles(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-    """Two tables as the one that ``compare_in_tiles`` takes. Each may have columns of its own."""
+    """Two tables as the one that ``compare_in_tiles`` takes. Each may have scalar columns of its own."""
     return visitors.selectExpr("*", "false AS resident").unionByName(
         residents.selectExpr("*", "true AS resident"), allowMissingColumns=True
     )
@@ -39,94 +42,132 @@ def compare_in_tiles(rows: DataFrame, cell: Sequence[str], compare: Comparison,
     """Call ``compare(visitors, residents)`` so that every visitor meets every resident of its cell once.
 
     ``rows`` has the non-null ``cell`` columns, a flag ``resident``, an ``id`` by which rows are sliced,
-    and whatever ``compare`` needs. The result has the cell columns and those of ``schema``.
+    and the numbers and vectors that ``compare`` needs. The result has the cell columns and those of ``schema``.
     """
     sliced, n_tasks = _slice_cells(rows, cell)
     tile = [*cell, "visitor_slice", "resident_slice"]
-    result = _result_schema(rows, cell, schema)
+    result = StructType.fromDDL(f"{fields_of(rows, cell)}, {schema}")
     arrow_schema = to_arrow_schema(result)
 
-    def compare_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        resident = table["resident"].to_numpy()
-        if resident.any() and not resident.all():
-            table = table.drop_columns([*tile, "resident"])
-            for found in compare(_to_numpy(table.filter(~resident)), _to_numpy(table.filter(resident))):
-                yield _to_batch(key[: len(cell)], found, arrow_schema)
+    def compare_tiles(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple[int, Columns]]:
+        columns = _to_numpy(table.drop_columns(tile))
+        for start, end in pairwise(bounds):
+            middle = end - np.count_nonzero(columns["resident"][start:end])
+            if start < middle < end:
+                sides = _take(columns, slice(start, middle)), _take(columns, slice(middle, end))
+                yield from ((start, found) for found in compare(*sides))
+
+    def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_groups(batches, tile):
+            yield from _to_batches(table.select(cell), compare_tiles(table, bounds), arrow_schema)
 
-    return sliced.repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(compare_tile, result)
+    arranged = sliced.repartition(n_tasks, *tile).sortWithinPartitions(*tile, "resident")
+    return arranged.mapInArrow(compare_partition, result)
 
 
 def compare_with_few(
     visitors: DataFrame, residents: DataFrame, cell: Sequence[str], compare: Comparison, schema: str
 ) -> DataFrame:
     """Like ``compare_in_tiles``, for residents such as centroids: if they are few, they go to the visitors."""
-    table = collect_if_small(residents)
-    if table is None:
-        return compare_in_tiles(with_roles(visitors, residents), cell, compare, schema)
-    cells = {key: _to_numpy(table.drop_columns(cell).take(rows)) for key, rows in group_rows(table, cell).items()}
-    result = _result_schema(visitors, cell, schema)
+    settled = settle(residents)
+    if not settled.fits_broadcast:
+        return compare_in_tiles(with_roles(visitors, settled.frame), cell, compare, schema)
+    table = settled.to_arrow()
+    everyone = _to_numpy(table.drop_columns(cell)) if table.num_rows else {}
+    cells = {key: _take(everyone, rows) for key, rows in group_rows(table, cell).items()}
+    result = StructType.fromDDL(f"{fields_of(visitors, cell)}, {schema}")
     arrow_schema = to_arrow_schema(result)
 
-    def compare_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(pa.table, batches):
-            for key, rows in group_rows(batch, cell).items():
-                if key in cells:
-                    for found in compare(_to_numpy(batch.drop_columns(cell).take(rows)), cells[key]):
-                        yield _to_batch(key, found, arrow_schema)
-
-    return visitors.mapInArrow(compare_batches, result)
-
-
-def _result_schema(rows: DataFrame, cell: Sequence[str], schema: str) -> StructType:
-    return StructType.fromDDL(f"{fields_of(rows, cell)}, {schema}")
-
-
-def _to_numpy(table: pa.Table) -> Columns:
-    """The columns of a non-empty table that have no nulls, with vectors as matrices."""
-    return {
-        name: to_matrix(column) if pa.types.is_nested(column.type) else column.to_numpy()
-        for name, column in zip(table.column_names, table.columns, strict=True)
-        if not column.null_count
-    }
-
+            columns = _to_numpy(batch.drop_columns(cell))
+            results = (
+                (rows[0], found)
+                for key, rows in group_rows(batch, cell).items()
+                if key in cells
+                for found in compare(_take(columns, rows), cells[key])
+            )
+            yield from _to_batches(batch.select(cell), results, arrow_schema)
 
-def _to_batch(key: tuple, found: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    columns = [to_arrow(found[name]) for name in schema.names[len(key) :]]
-    return pa.record_batch([*(pa.repeat(value, len(columns[0])) for value in key), *columns], schema=schema)
+    return visitors.mapInArrow(compare_partition, result)
 
 
 def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
     """Count each cell's load, copy every row to the tiles of its slice, and choose a number of tasks."""
-    spark = rows.sparkSession
-    loads = (
+    loads = settle(
         rows.groupBy(*cell)
         .agg(F.expr("count_if(resident) AS n_residents"), F.expr("count_if(NOT resident) AS n_visitors"))
-        .selectExpr("*", "n_residents + n_visitors AS n_rows", "double(n_residents) * n_visitors AS n_pairs")
+        .selectExpr("*", "n_residents + n_visitors AS n_rows"),
+        all_rows="coalesce(sum(n_rows), 0)",
+        all_pairs="coalesce(sum(double(n_residents) * n_visitors), 0)",
     )
-    table = collect_if_small(loads)
-    if table is None:
-        loads, total = materialize_measured(loads, n_rows="sum(n_rows)", n_pairs="sum(n_pairs)")
-    else:
-        loads = spark.createDataFrame(table)
-        total = {name: table[name].to_numpy().sum() for name in ("n_rows", "n_pairs")}
+    n_rows, n_pairs = loads.measured["all_rows"], loads.measured["all_pairs"]
 
     # Tiles shrink below their largest size only when there would be too few to occupy the cluster.
-    cores = spark.sparkContext.defaultParallelism
-    side = int(min(max(math.sqrt(total["n_pairs"] / (4 * cores)), MIN_TILE_SIDE), MAX_TILE_SIDE))
-    full_tiles = total["n_pairs"] / side**2
-    to_fill_cores = min(2 * cores, max(full_tiles / 4, total["n_rows"] / (8 * MIN_TILE_SIDE)))
-    n_tasks = math.ceil(max(1, to_fill_cores, full_tiles / 8, total["n_rows"] / ROWS_PER_TASK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    side = int(min(max(math.sqrt(n_pairs / (2 * cores)), MIN_TILE_SIDE), MAX_TILE_SIDE))
+    worthwhile = max(n_pairs / (8 * MIN_TILE_SIDE**2), n_rows / (4 * MIN_TILE_SIDE))
+    needed = max(n_pairs / MAX_TILE_SIDE**2, n_rows / ROWS_PER_TASK)
+    n_tasks = math.ceil(max(1, min(worthwhile, 2 * cores), min(needed, 100 * cores)))
 
     def slices(count: str, own: str) -> str:
         n_slices = f"int(ceil({count} / {side}))"
         return f"if({own}, array(int({random_index('id', n_slices, 'slice')})), sequence(0, {n_slices} - 1))"
 
-    loaded = join_groups(rows, loads, cell, "n_rows") if table is None else rows.join(F.broadcast(loads), [*cell])
     sliced = (
-        loaded.where("n_pairs > 0")
+        join_groups(rows, loads.frame, cell, "n_rows")
+        .where("n_residents > 0 AND n_visitors > 0")
         .selectExpr("*", f"explode({slices('n_visitors', 'NOT resident')}) AS visitor_slice")
         .selectExpr("*", f"explode({slices('n_residents', 'resident')}) AS resident_slice")
-        .drop("n_residents", "n_visitors", "n_rows", "n_pairs")
+        .drop("n_residents", "n_visitors", "n_rows")
     )
-    return sliced, min(n_tasks, 100 * cores)
+    return sliced, n_tasks
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut sorted batches so that no group is torn; give each table with the bounds of its groups."""
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        changes = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
+        bounds = np.append(0, np.flatnonzero(np.any(changes, axis=0)) + 1)
+        if bounds[-1]:
+            yield table.slice(0, bounds[-1]), bounds
+        unfinished = table.slice(bounds[-1]).to_batches()
+    if unfinished:
+        table = pa.Table.from_batches(unfinished)
+        yield table, np.array([0, table.num_rows])
+
+
+def _take(columns: Columns, rows: slice | np.ndarray) -> Columns:
+    return {name: values[rows] for name, values in columns.items()}
+
+
+def _to_numpy(table: pa.Table) -> Columns:
+    """Vectors become matrices. Nulls stand only in the columns of the other role, and become 0."""
+    return {
+        name: to_matrix(column)
+        if pa.types.is_nested(column.type)
+        else column.fill_null(pa.scalar(0).cast(column.type)).to_numpy()
+        for name, column in zip(table.column_names, table.columns, strict=True)
+    }
+
+
+def _to_batches(keys: pa.Table, results: Iterable[tuple[int, Columns]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather many small results, each with the row of ``keys`` that it belongs to, into batches."""
+
+    def gather(pending: list[tuple[np.ndarray, list[np.ndarray]]]) -> pa.RecordBatch:
+        rows, values = zip(*pending, strict=True)
+        labels = (column.combine_chunks() for column in keys.take(np.concatenate(rows)).columns)
+        return pa.record_batch([*labels, *(to_arrow(np.concatenate(parts)) for parts in zip(*values))], schema=schema)
+
+    names, pending, n_pending = schema.names[keys.num_columns :], [], 0
+    for row, found in results:
+        n_found = len(found[names[0]])
+        pending.append((np.full(n_found, row), [found[name] for name in names]))
+        n_pending += n_found
+        if n_pending >= _OUTPUT_BATCH_ROWS:
+            yield gather(pending)
+            pending, n_pending = [], 0
+    if n_pending:
+        yield gather(pending)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def first_available(spark: SparkSession, locations: str | Sequence[str]) -> str:
     """The first location that holds a file. Only absence moves on; any other failure is raised."""
-    locations = [locations] if isinstance(locations, str) else list(map(str, locations))
+    locations = list(map(str, [locations] if isinstance(locations, str | PathLike) else locations))
     for location in locations:
         if next(folders.data_files(spark, location), None):
             logger.info("Reading %s", location)
@@ -68,7 +69,13 @@ def _read_table_dump(spark: SparkSession, location: str) -> DataFrame:
         **dict.fromkeys(MEASURES, "double({})"),
         "label": "int(nanvl(double({}), NULL))",
     }
-    return text.selectExpr(*(f"{casts.get(name, '{}').format(quoted(name))} AS {quoted(name)}" for name in text.columns))
+    return text.selectExpr(*(casts.get(name, "{}").format(quoted(name)) for name in text.columns)).toDF(*text.columns)
+
+
+def read_points(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
+    """The ``complete_points`` of the first available Parquet table. A matrix keyed by ``row_id`` will do too."""
+    table = spark.read.parquet(first_available(spark, locations))
+    return complete_points(table if "point_id" in table.columns else table.withColumnRenamed("row_id", "point_id"))
 
 
 def complete_points(table: DataFrame) -> DataFrame:

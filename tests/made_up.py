@@ -61,7 +61,10 @@ def vectors(seed: int = 3) -> np.ndarray:
     generator = np.random.default_rng(seed)
     axis = np.eye(WIDTH)
     lobes = generator.normal(0, 0.5, (90, WIDTH)) + generator.choice([-7, 7], (90, 1)) * axis[0]
-    groups = [generator.normal(0, 3, WIDTH) + generator.normal(0, s, (n, WIDTH)) for n, s in ((25, 0.2), (16, 0.05), (4, 0.1))]
+    groups = [
+        generator.normal(0, 3, WIDTH) + generator.normal(0, spread, (size, WIDTH))
+        for size, spread in ((25, 0.2), (16, 0.05), (4, 0.1))
+    ]
     chain = 12 * axis[2] + np.arange(-10, 10)[:, None] * axis[1]
     shared_border = -12 * axis[2] + np.array([0, 0.25, 0.5, 0.75, 1, 3, 5, 5.25, 5.5, 5.75, 6])[:, None] * axis[3]
     star = 15 * axis[4] + np.vstack([0 * axis[0], 2 * axis[5:9], -2 * axis[5:9]])
@@ -107,7 +110,8 @@ def segments() -> pa.Table:
 def codebooks() -> pa.Table:
     """A pair, and a sheet with two equal units and one that wins nothing."""
     weights = np.round(np.random.default_rng(4).normal(0, 1, (8, WIDTH)) * 64) / 64
-    weights[5], weights[7] = weights[3], 500
+    weights[4], weights[7] = weights[3], 500
+    weights[5, 0] = -7
     places = [("pair", i, 0, i) for i in range(2)] + [("sheet", i, i // 3, i % 3) for i in range(6)]
     names, units, xs, ys = zip(*places)
     columns = {"codebook_name": names, "unit_no": units, "grid_x": pa.array(xs, pa.int32())}

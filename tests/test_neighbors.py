@@ -24,7 +24,8 @@ SHAPES = {
 
 def as_points(spark, x: np.ndarray):
     features = pa.array(x.tolist(), pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({"id": np.arange(len(x)), "label": np.zeros(len(x), "i4"), "features": features}))
+    points = spark.createDataFrame(pa.table({"id": np.arange(len(x)), "features": features}))
+    return points.selectExpr("*", "0 AS label")
 
 
 @pytest.fixture

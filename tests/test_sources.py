@@ -27,7 +27,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, set_conf):
 
     found = sorted(read_lines(spark, folder).select("file_name", "line_no", "line_text", "header").collect())
     files = {"old/x.csv.gz": lines[:5], "x.csv": lines}
-    assert list(map(tuple, found)) == [(name, i, text, ["a", "b"]) for name in files for i, text in enumerate(files[name], 1)]
+    assert found == [(name, i, text, ["a", "b"]) for name in files for i, text in enumerate(files[name], 1)]
     assert read_lines(spark, folder / "x.csv").first().file_name == "x.csv"
 
 
