@@ -49,44 +49,33 @@ class _Content:
         return f"nanvl({quoted(name)}, NULL)" if name in self._floating else quoted(name)
 
 
-def group_copies(frame: DataFrame, row_id: str = "row_id") -> DataFrame:
-    """One row per set of copies: its lowest id, ``last_id``, ``n_copies`` and the content.
+def group_copies(frame: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The first row of each set of copies, with ``n_copies`` and the place of the ``last_copy``.
 
-    In the content NaN is null and -0.0 is 0.0, which suits any statistic.
-    """
-    content = _Content(frame, [row_id, "row_no"])
-    row_id = quoted(row_id)
-    aggregates = (f"min({row_id}) AS {row_id}", f"max({row_id}) AS last_id", "count(*) AS n_copies")
-    return (
-        frame.selectExpr(row_id, *content.packed())
-        .groupBy(*content.keys)
-        .agg(*map(F.expr, aggregates))
-        .selectExpr(row_id, "last_id", "n_copies", *content.unpacked())
-    )
-
-
-def first_copies(frame: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Keep the first of each set of copies, unchanged except that NaN becomes null.
-
-    A ``row_no`` from an earlier numbering is no part of the content and is dropped.
+    The row is unchanged except that NaN becomes null. A ``row_no`` from an earlier numbering is no part
+    of the content and is dropped.
     """
     content = _Content(frame, [*order, "row_no"])
     ids = name_list(order)
-    place, restored_ids = (ids, f"_place AS {ids}") if len(order) == 1 else (f"struct({ids})", "_place.*")
+    place, first_ids = (ids, f"_first AS {ids}") if len(order) == 1 else (f"struct({ids})", "_first.*")
     # Grouping turns -0.0 into 0.0, so the first copy's negative zeros ride along as bits.
-    signs = (F.expr(f"min_by({_zero_signs(array)}, _place) AS _signs{array}") for array in content.arrays)
+    signs = (f"min_by({_zero_signs(array)}, _place) AS _signs{array}" for array in content.arrays)
+    aggregates = ("min(_place) AS _first", "max(_place) AS last_copy", "count(*) AS n_copies", *signs)
     return (
         frame.selectExpr(f"{place} AS _place", *content.packed())
         .groupBy(*content.keys)
-        .agg(F.expr("min(_place) AS _place"), *signs)
+        .agg(*map(F.expr, aggregates))
         .withColumns({array: F.expr(_with_zero_signs(array)) for array in content.arrays})
-        .selectExpr(restored_ids, *content.unpacked())
+        .selectExpr(first_ids, *content.unpacked(), "n_copies", "last_copy")
     )
 
 
-def without_known_content(
-    new: DataFrame, known: DataFrame, most_rows: int, row_id: str = "row_id"
-) -> DataFrame:
+def first_copies(frame: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The table without its repeats."""
+    return group_copies(frame, order).drop("n_copies", "last_copy")
+
+
+def without_known_content(new: DataFrame, known: DataFrame, most_rows: int, row_id: str = "row_id") -> DataFrame:
     """The rows of ``new``, which has no copies and at most ``most_rows``, whose content ``known`` lacks."""
     content = f"struct({', '.join(_Content(new, [row_id]).packed())}) AS _content"
     new, known = new.selectExpr("*", content), known.selectExpr(content)

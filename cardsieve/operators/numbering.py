@@ -23,8 +23,7 @@ def in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_preceding_total(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add ``name``, the sum of ``amount`` over all earlier rows. ``order`` must be a unique key.
 
-    A small table comes back marked for broadcast. A large one is cut into ranges, which are summed
-    apart and offset by the totals of the ranges before them.
+    A large table is cut into ranges, which are summed apart and offset by the totals of those before them.
     """
     settled = settle(frame)
     if settled.table is not None:
@@ -34,7 +33,7 @@ def with_preceding_total(frame: DataFrame, order: Sequence[str], amount: str, na
     totals = ranged.groupBy("range_no").agg(F.sum(amount).alias("_total"))
     offsets = _small_running_total(frame.sparkSession, totals.toArrow(), ["range_no"], "_total", "_start")
     running = f"sum({quoted(amount)}) OVER (PARTITION BY range_no ORDER BY {name_list(order)})"
-    return ranged.join(offsets, "range_no").selectExpr(
+    return ranged.join(F.broadcast(offsets), "range_no").selectExpr(
         *map(quoted, frame.columns), f"_start + {running} - {quoted(amount)} AS {quoted(name)}"
     )
 
@@ -44,7 +43,7 @@ def _small_running_total(
 ) -> DataFrame:
     table = table.sort_by([(key, "ascending") for key in order], null_placement="at_start")
     table = table.append_column(name, pc.subtract(pc.cumulative_sum(table[amount]), table[amount]))
-    return F.broadcast(spark.createDataFrame(table))
+    return spark.createDataFrame(table)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:

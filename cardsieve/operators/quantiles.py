@@ -1,21 +1,27 @@
 """Quartiles of finite values. Exact ones interpolate linearly at the zero-based rank ``p * (n - 1)``."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import is_finite, name_list, quoted
-from cardsieve.functions.vectors import vector_of
+from cardsieve.functions.vectors import to_matrix, vector_of
 from cardsieve.operators.lookups import join_null_safe
 from cardsieve.operators.numbering import in_ranges
 from cardsieve.operators.selection import Selected, select_ranks
+from cardsieve.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 QUARTILES_SCHEMA = "n bigint, q1 double, median double, q3 double"
 
+_BATCHES_PER_CHUNK = 32
+
 
 class Quartiles(NamedTuple):
     """The number of values and their quartiles; the defaults describe no values at all."""
@@ -41,20 +47,7 @@ def exact_quartiles(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> dict[tuple, Quartiles]:
     """Quartiles by ``(*by, column)``, for a handful of groups; pairs without a finite value are absent."""
-
-    def ranks(group: tuple, n: int) -> set[int]:
-        return {near(share * (n - 1)) for share in QUARTILES.values() for near in (math.floor, math.ceil)}
-
-    def interpolate(selected: Selected, share: float) -> float:
-        place = share * (selected.n - 1)
-        lower, upper = selected.values[math.floor(place)], selected.values[math.ceil(place)]
-        return lower + (upper - lower) * (place % 1)
-
-    found = select_ranks(finite_values(frame, columns, by, weight), [*by, "pos"], ranks)
-    return {
-        (*group, columns[pos]): Quartiles(selected.n, *(interpolate(selected, p) for p in QUARTILES.values()))
-        for (*group, pos), selected in found.items()
-    }
+    return _quartiles(finite_values(frame, columns, by, weight), columns, by)
 
 
 def quartiles_per_group(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -91,9 +84,37 @@ def quartiles_per_group(frame: DataFrame, column: str, by: Sequence[str]) -> Dat
 
 
 def sketched_quartiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> dict[tuple, Quartiles]:
-    """Quartiles by ``(column,)`` from a single pass, each within ``rank_error * n`` ranks of the exact one."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    # Half of the allowance is held back for the error that merging many sketches can add.
-    estimates = F.expr(f"percentile_approx(value, array({shares}), {int(2 / rank_error)})")
-    found = finite_values(frame, columns).groupBy("pos").agg(F.count("*"), estimates).collect()
-    return {(columns[pos],): Quartiles(n, *quartiles) for pos, n, quartiles in found}
+    """Quartiles by ``(column,)`` from one pass over the rows, each within ``rank_error * n`` ranks of exact.
+
+    Tasks sort chunks of rows and let the middle of each short run of values stand for the run. That
+    misplaces at most half a run per chunk, and is several times cheaper than ``percentile_approx``.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (to_matrix(batch.column(0)) for batch in batches)
+        while chunk := list(islice(blocks, _BATCHES_PER_CHUNK)):
+            for pos, values in enumerate(np.concatenate(chunk).T):
+                values = np.sort(values[np.isfinite(values)])
+                starts = np.arange(0, len(values), max(1, int(len(values) * rank_error)))
+                lengths = np.diff(starts, append=len(values))
+                runs = [np.full(len(starts), pos), values[starts + lengths // 2], lengths]
+                yield pa.record_batch(runs, names=["pos", "value", "weight"])
+
+    rows = frame.selectExpr(f"{vector_of(columns)} AS vector")
+    thinned = rows.mapInArrow(thin, "pos bigint, value double, weight bigint")
+    return _quartiles(materialize(thinned), columns, by=())
+
+
+def _quartiles(values: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Quartiles]:
+    def ranks(group: tuple, n: int) -> set[int]:
+        return {near(share * (n - 1)) for share in QUARTILES.values() for near in (math.floor, math.ceil)}
+
+    def interpolate(selected: Selected, share: float) -> float:
+        place = share * (selected.n - 1)
+        lower, upper = selected.values[math.floor(place)], selected.values[math.ceil(place)]
+        return lower + (upper - lower) * (place % 1)
+
+    return {
+        (*group, columns[pos]): Quartiles(selected.n, *(interpolate(selected, p) for p in QUARTILES.values()))
+        for (*group, pos), selected in select_ranks(values, [*by, "pos"], ranks).items()
+    }

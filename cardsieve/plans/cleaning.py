@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import all_finite, count_missing
-from cardsieve.operators.duplicates import first_copies, group_copies
+from cardsieve.operators.duplicates import group_copies
 from cardsieve.operators.histograms import density_histograms
 from cardsieve.operators.lookups import small_frame
 from cardsieve.operators.numbering import number_rows
 from cardsieve.operators.outliers import Fences, box_stats, fence_report, fit_fences
 from cardsieve.operators.sampling import train_quotas
 from cardsieve.schema import CLASSES, FEATURES, FRAUD, MEASURES, NORMAL, require_transactions
-from cardsieve.session import materialize, materialize_counted
+from cardsieve.session import materialize, materialize_measured
 from cardsieve.sources.outputs import JobOutput
 
 # Values that cannot be right: the name of each rule, and the column that must not be negative.
@@ -43,17 +43,13 @@ def cleaned(transactions: DataFrame) -> DataFrame:
 
 def write_cleaned(transactions: DataFrame, output: JobOutput, order: Sequence[str] = ("row_id",)) -> None:
     """Write ``clean_transactions``, renumbered by ``order``; report the fences and each stage's rows."""
-    distinct, n_distinct = materialize_counted(first_copies(transactions, order))
-    fences = fit_amount_fences(distinct)
-    output.write("clean_transactions", number_rows(distinct.where(survives(fences)), order))
-    output.report(
-        fences=asdict(fences),
-        stage_rows={
-            "raw": transactions.count(),
-            "distinct": n_distinct,
-            "cleaned": output.row_counts["clean_transactions"],
-        },
+    copies, stage_rows = materialize_measured(
+        group_copies(transactions, order), raw="coalesce(sum(n_copies), 0)", distinct="count(*)"
     )
+    fences = fit_amount_fences(copies)
+    kept = copies.where(survives(fences)).drop("n_copies", "last_copy")
+    output.write("clean_transactions", number_rows(kept, order))
+    output.report(fences=asdict(fences), stage_rows=stage_rows | {"cleaned": output.row_counts["clean_transactions"]})
 
 
 def clean_table(transactions: DataFrame, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans.cleaning import write_cleaned
 from cardsieve.schema import require_transactions
+from cardsieve.session import concurrently
 from cardsieve.sources.csv_exports import read_export, validate, write_export
 from cardsieve.sources.csv_lines import read_lines
 from cardsieve.sources.outputs import JobOutput
@@ -28,8 +29,11 @@ def exports_to_clean_table(spark: SparkSession, sources: str | Sequence[str], lo
     records, rejects = validate(read_lines(spark, source))
     with JobOutput(spark, location) as output:
         output.report(source=source)
-        output.write("quarantine", rejects)
-        write_cleaned(records, output, order=["file_name", "line_no"])
+        concurrently(
+            spark,
+            lambda: output.write("quarantine", rejects),
+            lambda: write_cleaned(records, output, order=["file_name", "line_no"]),
+        )
     return output.read("clean_transactions")
 
 

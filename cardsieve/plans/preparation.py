@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.functions.values import nan_to_null
 from cardsieve.functions.vectors import is_complete, vector_of
-from cardsieve.operators.duplicates import group_copies
+from cardsieve.operators.duplicates import first_copies
 from cardsieve.operators.encoding import fit_indicators, one_hot
 from cardsieve.operators.sampling import class_counts, per_class, stratified_split, train_quotas
 from cardsieve.operators.scaling import RobustScaler
@@ -38,7 +38,7 @@ def encode_categories(table: DataFrame, columns: Sequence[str], location: str) -
 def fit_scaler(transactions: DataFrame, location: str) -> DataFrame:
     """Fit a robust scaler on the distinct transactions; publish and return its parameters as ``scaler``."""
     require_transactions(transactions)
-    scaler = RobustScaler.fit(materialize(group_copies(transactions).select(*FEATURES)), FEATURES)
+    scaler = RobustScaler.fit(materialize(first_copies(transactions).select(*FEATURES)), FEATURES)
     with JobOutput(transactions.sparkSession, location) as output:
         output.write("scaler", scaler.to_frame(output.spark))
     return output.read("scaler")

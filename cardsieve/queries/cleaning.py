@@ -34,7 +34,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         group_copies(main_delivery(spark, data_dir))
         .where("n_copies > 1")
-        .selectExpr("row_id AS first_row_id", "last_id AS last_row_id", "label", "n_copies - 1 AS n_extra")
+        .selectExpr("row_id AS first_row_id", "last_copy AS last_row_id", "label", "n_copies - 1 AS n_extra")
     )
 
 

@@ -6,7 +6,9 @@ goes on where it stopped. By default it takes what has arrived and ends; with ``
 
 import logging
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -21,12 +23,30 @@ logger = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = threading.Lock()
+
 
 def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", child(location, "_checkpoint")).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, not on the heap, unless a store is configured."""
+    with _settings_lock:
+        unset = spark.conf.get(_STATE_STORE, None) is None
+        if unset:
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if unset:
+                spark.conf.unset(_STATE_STORE)
+
+
 def append_to_table(stream: DataFrame, location: str, name: str, every: str | None) -> StreamingQuery:
     """Append each row once to the Parquet table ``<location>/<name>``."""
     return _start(stream.writeStream.format("parquet").option("path", child(location, name)), location, every)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.classification import confusion_counts, labelled_scores, with_fraud_measures
-from cardsieve.streaming.plumbing import keep_current, thin_copies
+from cardsieve.streaming.plumbing import keep_current, state_on_disk, thin_copies
 
 
 def monitor_scorers(
@@ -12,4 +12,5 @@ def monitor_scorers(
 ) -> StreamingQuery:
     """Keep ``scorer_metrics`` current against the labels of a static table. A redelivered score counts once."""
     metrics = with_fraud_measures(confusion_counts(labelled_scores(thin_copies(scores), transactions)))
-    return keep_current(metrics, location, "scorer_metrics", every)
+    with state_on_disk(scores.sparkSession):
+        return keep_current(metrics, location, "scorer_metrics", every)

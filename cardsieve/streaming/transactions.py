@@ -21,7 +21,7 @@ from cardsieve.operators.logistic import LogisticModel, score
 from cardsieve.operators.outliers import Fences
 from cardsieve.plans.cleaning import survives
 from cardsieve.schema import FEATURES, FRAUD, MEASURES, NORMAL, require_scorable, require_transactions
-from cardsieve.streaming.plumbing import append_to_table, append_to_tables, keep_current, thin_copies
+from cardsieve.streaming.plumbing import append_to_table, append_to_tables, keep_current, state_on_disk, thin_copies
 
 SECONDS_PER_HOUR = 3600
 
@@ -29,7 +29,7 @@ SECONDS_PER_HOUR = 3600
 def drop_repeats(stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append the content of each transaction to ``transactions`` the first time that it arrives.
 
-    The state holds every distinct transaction, so give a large stream the RocksDB state store.
+    A copy may come at any time, so the state holds every distinct transaction.
     """
     require_transactions(stream)
     floating = floating_columns(stream)
@@ -41,7 +41,8 @@ def drop_repeats(stream: DataFrame, location: str, every: str | None = None) ->
             if name != "row_id"
         )
     )
-    return append_to_table(thin_copies(content).distinct(), location, "transactions", every)
+    with state_on_disk(stream.sparkSession):
+        return append_to_table(thin_copies(content).distinct(), location, "transactions", every)
 
 
 def filter_outliers(stream: DataFrame, fences: Fences, location: str, every: str | None = None) -> StreamingQuery:
