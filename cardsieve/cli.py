@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardsieve", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, run: Job, purpose: str, **options: str) -> None:
+    def add(name: str, run: Job, purpose: str, **options: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose)
         job.add_argument("--input", nargs="+", required=True, help="locations to try; the first that exists is read")
         job.add_argument("--output", required=True, help="the job's own folder")
@@ -91,10 +91,15 @@ def build_parser() -> argparse.ArgumentParser:
         if name.startswith("stream-"):
             job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         job.set_defaults(run=run)
+        return job
 
     saved_models = "a Parquet table of saved models"
     add("compare-classifiers", _on_locations(compare_classifiers), "train with and without preparation, and compare")
-    add("compare-clusterings", _on_locations(compare_clusterings), "cluster in three ways, and score each")
+    add(
+        "compare-clusterings",
+        lambda spark, args: compare_clusterings(spark, args.input, args.output, args.sample_rows),
+        "cluster in three ways, and score each",
+    ).add_argument("--sample-rows", type=int, help="cluster only a uniform sample of this size")
     add("search-dbscan", _on_locations(search_settings), "score 24 DBSCAN settings on a table of vectors")
     add("ingest", _on_locations(ingest.ingest_exports), "load CSV exports and quarantine malformed lines")
     add("clean-exports", _on_locations(ingest.exports_to_clean_table), "go from CSV exports to a clean table")

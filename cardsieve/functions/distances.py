@@ -39,7 +39,9 @@ def distance_factors(
     The error is pushed to one side: the product is never too large for ``bias=-1`` and never too
     small for ``bias=1``. Single precision is used on request, if the values fit in it.
     """
-    origin = targets.mean(axis=0)
+    # The error grows with the distance from the origin, so that is put amid the targets, outliers aside.
+    some = np.sort(targets[:: len(targets) // 16 + 1], axis=0)
+    origin = some[len(some) // 2]
     queries, targets = queries - origin, targets - origin
     norms = [np.einsum("ij,ij->i", vectors, vectors) for vectors in (queries, targets)]
     if not 1e-20 < max(norm.max(initial=0) for norm in norms) < 1e30:
@@ -52,9 +54,12 @@ def distance_factors(
     return left, right
 
 
-def distance_steps(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The squared distances of all queries to all targets, some rows at a time; 0 for equal vectors."""
-    left, right = distance_factors(queries, targets)
+def distance_steps(queries: np.ndarray, targets: np.ndarray, bias: int = -1) -> Iterator[tuple[slice, np.ndarray]]:
+    """The squared distances of all queries to all targets, some rows at a time.
+
+    They are right to about 14 digits, and with the default ``bias`` exactly 0 for equal vectors.
+    """
+    left, right = distance_factors(queries, targets, bias=bias)
     for rows in row_steps(len(queries), len(targets)):
         squared = left[rows] @ right.T
         yield rows, np.maximum(squared, 0, out=squared)

@@ -92,15 +92,15 @@ class Cells:
         )
 
     def _routes(self, vectors: np.ndarray, reach: np.ndarray) -> pa.Array:
-        """Per vector: its home, then the cells that it visits."""
+        """Per vector: its home, then the cells that it visits. All error is on the side of visiting."""
         homes = nearest(vectors, self.pivots)
         stops, lengths = [], []
-        steps = zip(distance_steps(vectors, self.pivots), distance_steps(self.pivots[homes], self.pivots))
-        for (rows, to_pivot), (_, between_pivots) in steps:
-            to_home = np.take_along_axis(to_pivot, homes[rows, None], axis=1)
-            doubt = 1e-12 * to_pivot.max(axis=1, keepdims=True)
-            # The halfway plane lies (to_pivot - to_home) / (2 * distance between the pivots) away.
-            visits = to_pivot - to_home <= 2 * reach[rows, None] * np.sqrt(between_pivots + doubt) + doubt
+        to_home = squared_distances(vectors, self.pivots[homes])[:, None]
+        from_vectors = distance_steps(vectors, self.pivots)
+        from_homes = distance_steps(self.pivots[homes], self.pivots, bias=1)
+        for (rows, to_pivot), (_, between_pivots) in zip(from_vectors, from_homes, strict=True):
+            to_plane = (to_pivot * (1 - 1e-12) - to_home[rows]) / (2 * np.sqrt(between_pivots + 1e-300))
+            visits = to_plane <= reach[rows, None]
             stops.append(np.nonzero(visits)[1])
             lengths.append(visits.sum(axis=1))
         starts = np.append(0, np.cumsum(np.concatenate(lengths)))

@@ -75,6 +75,19 @@ def first_copies(frame: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFr
     return group_copies(frame, order).drop("n_copies", "last_copy")
 
 
+def leaked_test_rows(split: DataFrame, row_id: str = "row_id", label: str = "label") -> DataFrame:
+    """``(label, n_test, n_leaked, leaked_share)``: the test rows that have a copy among the train rows."""
+    content = _Content(split, [row_id, label, "split"])
+    return (
+        split.selectExpr("split", quoted(label), *content.packed())
+        .groupBy(label, *content.keys)
+        .agg(F.expr("count_if(split = 'test') AS n_test"), F.expr("bool_or(split = 'train') AS in_train"))
+        .groupBy(label)
+        .agg(F.expr("sum(n_test) AS n_test"), F.expr("sum(if(in_train, n_test, 0)) AS n_leaked"))
+        .selectExpr("*", "try_divide(n_leaked, n_test) AS leaked_share")
+    )
+
+
 def without_known_content(new: DataFrame, known: DataFrame, most_rows: int, row_id: str = "row_id") -> DataFrame:
     """The rows of ``new``, which has no copies and at most ``most_rows``, whose content ``known`` lacks."""
     content = f"struct({', '.join(_Content(new, [row_id]).packed())}) AS _content"

@@ -14,10 +14,13 @@ from cardsieve.errors import DataError
 from cardsieve.functions.values import quoted
 from cardsieve.session import materialize_measured
 
+# The most classes, models or units that a job accepts.
 MODEL_ROWS = 10_000
-SMALL_TABLE_ROWS = 10_000
-LARGE_GROUP_ROWS = 20_000
+# The largest table that every executor is given.
 BROADCAST_BYTES = 64 << 20
+# A group is heavy if it has more rows than this, and more than one part in MAX_HEAVY_GROUPS of all rows.
+LIGHT_GROUP_ROWS = 20_000
+MAX_HEAVY_GROUPS = 10_000
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -42,34 +45,24 @@ def collect_bounded(frame: DataFrame, what: str) -> list[Row]:
 
 
 @dataclass(frozen=True)
-class Settled:
-    """A table that has been computed once and measured. A very small one is also at hand as ``table``."""
+class Sized:
+    """A table that has been computed once and measured, so that its size can decide how it is used."""
 
     frame: DataFrame
-    table: pa.Table | None
     measured: dict[str, Any]
 
+    @classmethod
+    def of(cls, frame: DataFrame, **aggregates: str) -> "Sized":
+        """Measure ``n_rows``, ``n_bytes`` and the named SQL aggregates."""
+        row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
+        n_bytes = f"coalesce(sum({row_bytes}), 0)"
+        return cls(*materialize_measured(frame, n_rows="count(*)", n_bytes=n_bytes, **aggregates))
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor may be given a copy."""
         return self.measured["n_bytes"] <= BROADCAST_BYTES
 
-    def to_arrow(self) -> pa.Table:
-        """All rows of a table that ``fits_broadcast``."""
-        return self.frame.toArrow() if self.table is None else self.table
-
-
-def settle(frame: DataFrame, **aggregates: str) -> Settled:
-    """Compute a table of unknown size, measuring its size and the named SQL aggregates on the way."""
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
-    stored, measured = materialize_measured(
-        frame, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates
-    )
-    if measured["n_rows"] > SMALL_TABLE_ROWS or measured["n_bytes"] > BROADCAST_BYTES:
-        return Settled(stored, None, measured)
-    table = stored.toArrow()
-    return Settled(frame.sparkSession.createDataFrame(table), table, measured)
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other, as they do in ``groupBy``."""
@@ -90,18 +83,16 @@ def join_groups(
     rows are, which bounds their number; the rest go through a shuffle in which no key is heavy. A caller
     who knows that even the ``largest`` group is light saves the measuring.
     """
-    if largest is not None and largest <= LARGE_GROUP_ROWS:
+    if largest is not None and largest <= LIGHT_GROUP_ROWS:
         return join_null_safe(rows, groups, keys)
-    if groups.isLocal():
-        return join_null_safe(rows, F.broadcast(groups), keys)
 
     size = quoted(size)
-    settled = settle(groups, total=f"sum({size})", largest=f"max({size})")
-    groups, measured = settled.frame, settled.measured
-    if settled.fits_broadcast:
+    sized = Sized.of(groups, total=f"sum({size})", largest=f"max({size})")
+    groups = sized.frame
+    if sized.fits_broadcast:
         return join_null_safe(rows, F.broadcast(groups), keys)
-    threshold = max(LARGE_GROUP_ROWS, measured["total"] // SMALL_TABLE_ROWS)
-    if measured["largest"] <= threshold:
+    threshold = max(LIGHT_GROUP_ROWS, sized.measured["total"] // MAX_HEAVY_GROUPS)
+    if sized.measured["largest"] <= threshold:
         return join_null_safe(rows, groups, keys)
     heavy = F.broadcast(groups.where(f"{size} > {threshold}"))
     other_rows = join_null_safe(rows, heavy, keys, "left_anti")

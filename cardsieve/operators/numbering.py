@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.values import name_list, quoted
-from cardsieve.operators.lookups import settle
+from cardsieve.operators.lookups import Sized
 from cardsieve.session import materialize
 
 ID_RANGE_BITS = 14
+SUMMED_AT_ONCE_ROWS = 10_000
 
 
 def in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -25,25 +25,23 @@ def with_preceding_total(frame: DataFrame, order: Sequence[str], amount: str, na
 
     A large table is cut into ranges, which are summed apart and offset by the totals of those before them.
     """
-    settled = settle(frame)
-    if settled.table is not None:
-        return _small_running_total(frame.sparkSession, settled.table, order, amount, name)
+    sized = Sized.of(frame)
+    if sized.fits_broadcast and sized.measured["n_rows"] <= SUMMED_AT_ONCE_ROWS:
+        return _small_running_total(sized.frame, order, amount, name)
 
-    ranged = in_ranges(settled.frame, order)
+    ranged = in_ranges(sized.frame, order)
     totals = ranged.groupBy("range_no").agg(F.sum(amount).alias("_total"))
-    offsets = _small_running_total(frame.sparkSession, totals.toArrow(), ["range_no"], "_total", "_start")
+    offsets = _small_running_total(totals, ["range_no"], "_total", "_start")
     running = f"sum({quoted(amount)}) OVER (PARTITION BY range_no ORDER BY {name_list(order)})"
     return ranged.join(F.broadcast(offsets), "range_no").selectExpr(
         *map(quoted, frame.columns), f"_start + {running} - {quoted(amount)} AS {quoted(name)}"
     )
 
 
-def _small_running_total(
-    spark: SparkSession, table: pa.Table, order: Sequence[str], amount: str, name: str
-) -> DataFrame:
-    table = table.sort_by([(key, "ascending") for key in order], null_placement="at_start")
+def _small_running_total(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    table = frame.toArrow().sort_by([(key, "ascending") for key in order], null_placement="at_start")
     table = table.append_column(name, pc.subtract(pc.cumulative_sum(table[amount]), table[amount]))
-    return spark.createDataFrame(table)
+    return frame.sparkSession.createDataFrame(table)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:

@@ -73,7 +73,8 @@ def nested_samples(
     All rows are flagged if there are fewer. Smaller draws lie within larger ones.
     """
     key = random_key(f"bigint({quoted(row_id)})", "sample", seed)
-    keys = frame.selectExpr("0 AS pool", f"{key} AS value", "1L AS weight")
+    # The one group gets its key from a generator; a literal key would be optimised into a nested-loop join.
+    keys = frame.selectExpr(f"posexplode(array({key})) AS (pool, value)", "1L AS weight")
     found = select_ranks(keys, ["pool"], lambda group, n: sizes.values())
     first_left_out = found[(0,)].values if found else {}
     return frame.withColumns(

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.draws import random_index
 from cardsieve.functions.vectors import group_rows, to_arrow, to_matrix
-from cardsieve.operators.lookups import fields_of, join_groups, settle
+from cardsieve.operators.lookups import Sized, fields_of, join_groups
 
 MIN_TILE_SIDE, MAX_TILE_SIDE = 2048, 32_768
 ROWS_PER_TASK = 500_000
@@ -69,10 +69,10 @@ def compare_with_few(
     visitors: DataFrame, residents: DataFrame, cell: Sequence[str], compare: Comparison, schema: str
 ) -> DataFrame:
     """Like ``compare_in_tiles``, for residents such as centroids: if they are few, they go to the visitors."""
-    settled = settle(residents)
-    if not settled.fits_broadcast:
-        return compare_in_tiles(with_roles(visitors, settled.frame), cell, compare, schema)
-    table = settled.to_arrow()
+    sized = Sized.of(residents)
+    if not sized.fits_broadcast:
+        return compare_in_tiles(with_roles(visitors, sized.frame), cell, compare, schema)
+    table = sized.frame.toArrow()
     everyone = _to_numpy(table.drop_columns(cell)) if table.num_rows else {}
     cells = {key: _take(everyone, rows) for key, rows in group_rows(table, cell).items()}
     result = StructType.fromDDL(f"{fields_of(visitors, cell)}, {schema}")
@@ -94,7 +94,7 @@ def compare_with_few(
 
 def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
     """Count each cell's load, copy every row to the tiles of its slice, and choose a number of tasks."""
-    loads = settle(
+    loads = Sized.of(
         rows.groupBy(*cell)
         .agg(F.expr("count_if(resident) AS n_residents"), F.expr("count_if(NOT resident) AS n_visitors"))
         .selectExpr("*", "n_residents + n_visitors AS n_rows"),
@@ -114,9 +114,12 @@ def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
         n_slices = f"int(ceil({count} / {side}))"
         return f"if({own}, array(int({random_index('id', n_slices, 'slice')})), sequence(0, {n_slices} - 1))"
 
+    if loads.fits_broadcast:
+        loaded = rows.join(F.broadcast(loads.frame), list(cell))
+    else:
+        loaded = join_groups(rows, loads.frame, cell, "n_rows")
     sliced = (
-        join_groups(rows, loads.frame, cell, "n_rows")
-        .where("n_residents > 0 AND n_visitors > 0")
+        loaded.where("n_residents > 0 AND n_visitors > 0")
         .selectExpr("*", f"explode({slices('n_visitors', 'NOT resident')}) AS visitor_slice")
         .selectExpr("*", f"explode({slices('n_residents', 'resident')}) AS resident_slice")
         .drop("n_residents", "n_visitors", "n_rows")

@@ -15,6 +15,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).arrow().read_all()
 
 
+def plan_of(frame) -> str:
+    """The physical plan of a DataFrame as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return (1, tuple(map(_sort_key, value)))

@@ -1,10 +1,12 @@
 """The shared session, the data folders, and switches that send small inputs down the large-scale paths."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cardsieve.operators import (
     cells,
@@ -19,13 +21,14 @@ from cardsieve.operators import (
 from cardsieve.session import build_session
 from cardsieve.sources import line_archive
 from tests import made_up
+from tests.comparing import plan_of
 
 _TIGHT_LIMITS = {
     cells: {"MIN_CELL_ROWS": 20, "CELL_ROWS": 40},
     components: {"EDGES_PER_TASK": 150},
     duplicates: {"BROADCAST_FINGERPRINTS": 0},
     line_archive: {"LINES_PER_PIECE": 7},
-    lookups: {"SMALL_TABLE_ROWS": 3, "LARGE_GROUP_ROWS": 2, "BROADCAST_BYTES": 0},
+    lookups: {"MAX_HEAVY_GROUPS": 5, "LIGHT_GROUP_ROWS": 2, "BROADCAST_BYTES": 0},
     matrices: {"MERGE_FAN_IN": 2},
     numbering: {"ID_RANGE_BITS": 3},
     selection: {"FETCHED_VALUES": 4, "SLOTS_PER_BRACKET": 4},
@@ -48,6 +51,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def forbid_unscalable_plans():
+    """Fail any test that collects or stores the result of a cross join or of a row-at-a-time Python function."""
+
+    def guarded(action):
+        def run(frame, *args, **kwargs):
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+            return action(frame, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(DataFrame, name, guarded(getattr(DataFrame, name)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The supplied tables at a size that brute force can check."""
