@@ -65,6 +65,25 @@ def distance_steps(queries: np.ndarray, targets: np.ndarray, bias: int = -1) ->
         yield rows, np.maximum(squared, 0, out=squared)
 
 
+def distance_sums_both_ways(
+    queries: np.ndarray, query_weights: np.ndarray, targets: np.ndarray, target_weights: np.ndarray, first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's and each target's weighted sum of distances, over the pairs ``(i, j >= first[i])``.
+
+    ``first`` must not fall, so that the pairs form a triangle.
+    """
+    left, right = distance_factors(queries, targets)
+    query_sums, target_sums = np.zeros(len(queries)), np.zeros(len(targets))
+    for rows in row_steps(len(queries), len(targets)):
+        start, stop = first[rows][[0, -1]]
+        distances = left[rows] @ right[start:].T
+        np.sqrt(np.maximum(distances, 0, out=distances), out=distances)
+        distances[:, : stop - start] *= np.arange(start, stop) >= first[rows, None]
+        query_sums[rows] = distances @ target_weights[start:]
+        target_sums[start:] += query_weights[rows] @ distances
+    return query_sums, target_sums
+
+
 def nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The index of each vector's nearest centre, ties to the lowest."""
     center_norms = np.einsum("ij,ij->i", centers, centers)

@@ -29,6 +29,7 @@ from cardsieve.operators.tiles import Columns
 
 MIN_CELL_ROWS, CELL_ROWS = 1024, 16_384
 MAX_CELLS = 8192
+BANDED_VISITORS = 12
 
 _SAMPLE_ROWS_PER_CELL = 32
 _PIVOT_REFINEMENTS = 4
@@ -170,9 +171,13 @@ class Cells:
         """
         here = residents["home"][0]
         doubt = 1e-12 * sum(np.abs(v).max() for v in (visitors["features"], residents["features"], self.pivots))
-        by_home = np.argsort(visitors["home"], kind="stable")
-        homes, starts = np.unique(visitors["home"][by_home], return_index=True)
-        for home, rows in zip(homes, np.split(by_home, starts[1:]), strict=True):
+        # Measuring the residents along a line pays only if enough visitors come that way.
+        numerous = np.bincount(visitors["home"]) >= BANDED_VISITORS
+        stragglers = np.flatnonzero(~numerous[visitors["home"]])
+        for step in row_steps(len(stragglers), len(residents["id"])):
+            yield stragglers[step], np.arange(len(residents["id"]))
+        for home in np.flatnonzero(numerous):
+            rows = np.flatnonzero(visitors["home"] == home)
             if home == here:
                 places = residents["features"][:, self._sweep_axis]
                 own = visitors["features"][rows, self._sweep_axis]

@@ -31,6 +31,11 @@ Columns = dict[str, np.ndarray]
 Comparison = Callable[[Columns, Columns], Iterable[Columns]]
 
 
+def take_rows(columns: Columns, rows: slice | np.ndarray) -> Columns:
+    """The same rows of every column."""
+    return {name: values[rows] for name, values in columns.items()}
+
+
 def with_roles(visitors: DataFrame, residents: DataFrame) -> DataFrame:
     """Two tables as the one that ``compare_in_tiles`` takes. Each may have scalar columns of its own."""
     return visitors.selectExpr("*", "false AS resident").unionByName(
@@ -54,7 +59,7 @@ def compare_in_tiles(rows: DataFrame, cell: Sequence[str], compare: Comparison,
         for start, end in pairwise(bounds):
             middle = end - np.count_nonzero(columns["resident"][start:end])
             if start < middle < end:
-                sides = _take(columns, slice(start, middle)), _take(columns, slice(middle, end))
+                sides = take_rows(columns, slice(start, middle)), take_rows(columns, slice(middle, end))
                 yield from ((start, found) for found in compare(*sides))
 
     def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +79,7 @@ def compare_with_few(
         return compare_in_tiles(with_roles(visitors, sized.frame), cell, compare, schema)
     table = sized.frame.toArrow()
     everyone = _to_numpy(table.drop_columns(cell)) if table.num_rows else {}
-    cells = {key: _take(everyone, rows) for key, rows in group_rows(table, cell).items()}
+    cells = {key: take_rows(everyone, rows) for key, rows in group_rows(table, cell).items()}
     result = StructType.fromDDL(f"{fields_of(visitors, cell)}, {schema}")
     arrow_schema = to_arrow_schema(result)
 
@@ -85,7 +90,7 @@ def compare_with_few(
                 (rows[0], found)
                 for key, rows in group_rows(batch, cell).items()
                 if key in cells
-                for found in compare(_take(columns, rows), cells[key])
+                for found in compare(take_rows(columns, rows), cells[key])
             )
             yield from _to_batches(batch.select(cell), results, arrow_schema)
 
@@ -107,7 +112,7 @@ def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     side = int(min(max(math.sqrt(n_pairs / (2 * cores)), MIN_TILE_SIDE), MAX_TILE_SIDE))
     worthwhile = max(n_pairs / (8 * MIN_TILE_SIDE**2), n_rows / (4 * MIN_TILE_SIDE))
-    needed = max(n_pairs / MAX_TILE_SIDE**2, n_rows / ROWS_PER_TASK)
+    needed = max(4 * n_pairs / MAX_TILE_SIDE**2, n_rows / ROWS_PER_TASK)
     n_tasks = math.ceil(max(1, min(worthwhile, 2 * cores), min(needed, 100 * cores)))
 
     def slices(count: str, own: str) -> str:
@@ -142,10 +147,6 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield table, np.array([0, table.num_rows])
 
 
-def _take(columns: Columns, rows: slice | np.ndarray) -> Columns:
-    return {name: values[rows] for name, values in columns.items()}
-
-
 def _to_numpy(table: pa.Table) -> Columns:
     """Vectors become matrices. Nulls stand only in the columns of the other role, and become 0."""
     return {

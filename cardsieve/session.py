@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark clears the intermediate results of this session once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs plan many wide queries; these make planning cheaper and keep generated code compilable.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _folder_lock = threading.Lock()

@@ -24,7 +24,7 @@ from tests import made_up
 from tests.comparing import plan_of
 
 _TIGHT_LIMITS = {
-    cells: {"MIN_CELL_ROWS": 20, "CELL_ROWS": 40},
+    cells: {"MIN_CELL_ROWS": 20, "CELL_ROWS": 40, "BANDED_VISITORS": 2},
     components: {"EDGES_PER_TASK": 150},
     duplicates: {"BROADCAST_FINGERPRINTS": 0},
     line_archive: {"LINES_PER_PIECE": 7},

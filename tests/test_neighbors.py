@@ -31,6 +31,7 @@ def as_points(spark, x: np.ndarray):
 @pytest.fixture
 def small_cells(monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 16)
+    monkeypatch.setattr(cells, "BANDED_VISITORS", 2)
 
 
 @pytest.mark.usefixtures("small_cells")
