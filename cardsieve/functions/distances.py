@@ -48,8 +48,9 @@ def distance_factors(
         dtype = np.float64
     width = targets.shape[1]
     margin = 1 + bias * 2 * (width + 4) * float(np.finfo(dtype).eps)
+    underflow = bias * width * float(np.finfo(dtype).tiny)
     left, right = np.ones((len(queries), width + 2), dtype), np.ones((len(targets), width + 2), dtype)
-    left[:, :width], left[:, width] = -2 * queries, norms[0] * margin
+    left[:, :width], left[:, width] = -2 * queries, norms[0] * margin + underflow
     right[:, :width], right[:, width + 1] = targets, norms[1] * margin
     return left, right
 

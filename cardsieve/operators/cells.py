@@ -83,7 +83,7 @@ class Cells:
         else:
 
             def route(features: pa.Array, reaches: pa.Array) -> pa.Array:
-                return self._routes(to_matrix(features), reaches.to_numpy())
+                return self.routes(to_matrix(features), reaches.to_numpy())
 
             routed = points.withColumn("route", F.arrow_udf(route, "array<int>")("features", F.expr(reach)))
         return (
@@ -92,10 +92,10 @@ class Cells:
             .drop("route", "stop")
         )
 
-    def _routes(self, vectors: np.ndarray, reach: np.ndarray) -> pa.Array:
+    def routes(self, vectors: np.ndarray, reach: np.ndarray) -> pa.Array:
         """Per vector: its home, then the cells that it visits. All error is on the side of visiting."""
         homes = nearest(vectors, self.pivots)
-        stops, lengths = [], []
+        reach, stops, lengths = reach + self._doubt(vectors), [], []
         to_home = squared_distances(vectors, self.pivots[homes])[:, None]
         from_vectors = distance_steps(vectors, self.pivots)
         from_homes = distance_steps(self.pivots[homes], self.pivots, bias=1)
@@ -158,6 +158,10 @@ class Cells:
         length = np.linalg.norm(line, axis=1)
         return row_dots(residents["features"][j] - visitors["features"][i], line) / np.where(length, length, 1)
 
+    def _doubt(self, vectors: np.ndarray) -> np.ndarray:
+        """A generous bound on the floating-point error of each vector's place between two pivots."""
+        return 1e-13 * (np.abs(vectors).sum(axis=1) + np.abs(self.pivots).sum(axis=1).max())
+
     @cached_property
     def _sweep_axis(self) -> int:
         return int(self.pivots.var(axis=0).argmax())
@@ -170,7 +174,7 @@ class Cells:
         For visitors from another cell the line joins the two pivots and is measured from their middle.
         """
         here = residents["home"][0]
-        doubt = 1e-12 * sum(np.abs(v).max() for v in (visitors["features"], residents["features"], self.pivots))
+        doubt = self._doubt(visitors["features"]).max() + self._doubt(residents["features"]).max()
         # Measuring the residents along a line pays only if enough visitors come that way.
         numerous = np.bincount(visitors["home"]) >= BANDED_VISITORS
         stragglers = np.flatnonzero(~numerous[visitors["home"]])

@@ -29,11 +29,10 @@ CSV_NAMES = {
 def require_columns(frame: DataFrame, expected: Mapping[str, type[DataType]], table: str) -> None:
     """Raise one ``SchemaError`` that lists every missing or wrongly typed column."""
     actual = {field.name: field.dataType for field in frame.schema}
-    problems = []
+    missing = [name for name in expected if name not in actual]
+    problems = [f"no column {', '.join(missing)}"] if missing else []
     for name, kind in expected.items():
-        if name not in actual:
-            problems.append(f"column {name} is missing")
-        elif not isinstance(actual[name], kind):
+        if name in actual and not isinstance(actual[name], kind):
             wanted = kind.__name__.removesuffix("Type").lower()
             problems.append(f"column {name} is {actual[name].simpleString()}, not {wanted}")
     if problems:

@@ -18,6 +18,8 @@ from cardsieve.sources.csv_lines import read_lines
 logger = logging.getLogger(__name__)
 
 _PARQUET_MAGIC = b"PAR1"
+# What identifies a row of an ingested export, and of a table of merged deliveries.
+_COMPOUND_KEYS = (("file_name", "line_no"), ("merge_no", "row_id"))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,8 +45,8 @@ def first_available(spark: SparkSession, locations: str | Sequence[str]) -> str:
 def read_transactions(spark: SparkSession, locations: str | Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The checked transactions at the first available location, and any rejected CSV lines.
 
-    The location may hold Parquet, CSV under the table's own column names, or CSV exports. Exports carry
-    no ids, so their records are numbered by file name and line.
+    The location may hold Parquet, CSV under the table's own column names, or CSV exports. Rows from exports
+    and from merged deliveries have no unique id, so they are numbered in their order of arrival.
     """
     location, rejects = first_available(spark, locations), None
     first_file = next(folders.data_files(spark, location))
@@ -53,15 +55,22 @@ def read_transactions(spark: SparkSession, locations: str | Sequence[str]) -> tu
     elif "row_id" in spark.read.csv(first_file, header=True).columns:
         transactions = _read_table_dump(spark, location)
     else:
-        records, rejects = validate(read_lines(spark, location))
-        if records.isEmpty():
+        transactions, rejects = validate(read_lines(spark, location))
+        if transactions.isEmpty():
             header = ", ".join(CSV_NAMES.values())
             raise SchemaError(f"No usable record at {location}; a CSV export needs the columns {header}")
-        transactions = number_rows(records, ["file_name", "line_no"], "row_id").select("row_id", *MEASURES)
+    transactions = _with_unique_ids(transactions)
     require_transactions(transactions)
     return transactions, rejects
 
 
+def _with_unique_ids(table: DataFrame) -> DataFrame:
+    for key in _COMPOUND_KEYS:
+        if set(key) <= set(table.columns):
+            return number_rows(table, key).drop(*key, "source").withColumnRenamed("row_no", "row_id")
+    return table
+
+
 def _read_table_dump(spark: SparkSession, location: str) -> DataFrame:
     text = spark.read.csv(location, header=True, enforceSchema=False, mode="FAILFAST")
     casts = {

@@ -23,33 +23,41 @@ logger = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _settings_lock = threading.Lock()
 
 
-def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", child(location, "_checkpoint")).start()
+def _start(stream: DataFrame, sink: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
+    timed = sink.trigger(processingTime=every) if every else sink.trigger(availableNow=True)
+    with _state_defaults(stream.sparkSession):
+        return timed.option("checkpointLocation", child(location, "_checkpoint")).start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, not on the heap, unless a store is configured."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the user has left open; a query copies them when it starts.
+
+    State that remembers every row belongs on disk. Its partitions are fixed for good and are not merged
+    when small, so one machine gets one per core, and a cluster at least Spark's usual 200.
+    """
+    context = spark.sparkContext
+    partitions = max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, "spark.sql.shuffle.partitions": partitions}
     with _settings_lock:
-        unset = spark.conf.get(_STATE_STORE, None) is None
-        if unset:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
             yield
         finally:
-            if unset:
-                spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def append_to_table(stream: DataFrame, location: str, name: str, every: str | None) -> StreamingQuery:
     """Append each row once to the Parquet table ``<location>/<name>``."""
-    return _start(stream.writeStream.format("parquet").option("path", child(location, name)), location, every)
+    sink = stream.writeStream.format("parquet").option("path", child(location, name))
+    return _start(stream, sink, location, every)
 
 
 def append_to_tables(
@@ -66,7 +74,7 @@ def append_to_tables(
         gained = dict(zip(tables, concurrently(batch.sparkSession, *writes), strict=True))
         logger.info("Batch %d added these rows: %s", batch_no, gained)
 
-    return _start(stream.writeStream.foreachBatch(append), location, every)
+    return _start(stream, stream.writeStream.foreachBatch(append), location, every)
 
 
 def keep_current(totals: DataFrame, location: str, name: str, every: str | None) -> StreamingQuery:
@@ -77,7 +85,7 @@ def keep_current(totals: DataFrame, location: str, name: str, every: str | None)
             output.report(batch_no=batch_no)
             output.write(name, snapshot)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), location, every)
+    return _start(totals, totals.writeStream.outputMode("complete").foreachBatch(publish), location, every)
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from cardsieve.operators import (
     duplicates,
     lookups,
     matrices,
+    neighbors,
     numbering,
     selection,
     tiles,
@@ -30,6 +31,7 @@ _TIGHT_LIMITS = {
     line_archive: {"LINES_PER_PIECE": 7},
     lookups: {"MAX_HEAVY_GROUPS": 5, "LIGHT_GROUP_ROWS": 2, "BROADCAST_BYTES": 0},
     matrices: {"MERGE_FAN_IN": 2},
+    neighbors: {"CELL_ROWS": 12},
     numbering: {"ID_RANGE_BITS": 3},
     selection: {"FETCHED_VALUES": 4, "SLOTS_PER_BRACKET": 4},
     tiles: {"MIN_TILE_SIDE": 24, "MAX_TILE_SIDE": 24},

@@ -8,11 +8,12 @@ import pytest
 from cardsieve import session
 from cardsieve.errors import SchemaError
 from cardsieve.functions.values import nan_to_null
+from cardsieve.plans.deliveries import merge
 from cardsieve.plans.ingest import export_transactions, exports_to_clean_table, ingest_exports
 from cardsieve.queries.inputs import main_delivery
 from cardsieve.sources.csv_exports import EXPORT_ORDER
 from cardsieve.sources.csv_lines import read_lines
-from cardsieve.sources.outputs import JobOutput, read_output, read_report
+from cardsieve.sources.outputs import JobOutput, published, read_output, read_report
 from cardsieve.sources.tables import first_available, read_transactions
 from tests.made_up import csv_header, csv_record
 
@@ -75,6 +76,20 @@ def test_a_csv_dump_of_the_table_reads_like_the_table(spark, odd_dir, tmp_path):
     assert sorted(found.collect()) == sorted(nan_to_null(transactions).collect())
 
 
+def test_ingested_and_merged_tables_are_read_with_unique_ids(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([csv_header(), csv_record(amount=1), "", csv_record(amount=2)]))
+    ingest_exports(spark, tmp_path / "a.csv", tmp_path / "out")
+    ingested, _ = read_transactions(spark, published(tmp_path / "out", "transactions"))
+    assert sorted(ingested.select("row_id", "amount").collect()) == [(0, 1.0), (1, 2.0)]
+
+    table = str(tmp_path / "merged")
+    merge(ingested, "main", table)
+    merge(ingested.withColumn("amount", ingested.amount * 2), "late", table)
+    merged, _ = read_transactions(spark, table)
+    assert merged.columns == ingested.columns
+    assert sorted(merged.select("row_id", "amount").collect()) == [(0, 1.0), (1, 2.0), (2, 4.0)]
+
+
 def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     transactions = main_delivery(spark, odd_dir)
     export_transactions(transactions, tmp_path)
