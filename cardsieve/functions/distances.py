@@ -5,12 +5,13 @@ depends on a distance, the product only screens, with a margin for its error, an
 ``squared_distances`` has the last word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-# Scores computed at a time: few enough to stay in the processor's cache.
+# Scores, and pairs of vectors, handled at a time: few enough to stay in the processor's cache.
 _STEP_CELLS = 1 << 18
+_STEP_PAIRS = 512
 
 
 def row_steps(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -31,6 +32,12 @@ def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return row_dots(difference, difference)
 
 
+def per_pair(measure: Callable[[np.ndarray, np.ndarray], np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``measure(i, j)`` for many index pairs, a few at a time, so that their vectors are never all in memory."""
+    pieces = (slice(start, start + _STEP_PAIRS) for start in range(0, max(len(i), 1), _STEP_PAIRS))
+    return np.concatenate([measure(i[piece], j[piece]) for piece in pieces])
+
+
 def distance_factors(
     queries: np.ndarray, targets: np.ndarray, dtype: type = np.float64, bias: int = -1
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ from cardsieve.functions.distances import (
     distance_factors,
     distance_steps,
     nearest,
+    per_pair,
     row_dots,
     row_steps,
     squared_distances,
@@ -27,6 +28,8 @@ from cardsieve.functions.draws import SEED, random_fraction
 from cardsieve.functions.vectors import to_matrix
 from cardsieve.operators.tiles import Columns
 
+# Smaller cells prune better but are visited more, and a visit is a shuffled row. They shrink below
+# CELL_ROWS only to give every core some work.
 MIN_CELL_ROWS, CELL_ROWS = 1024, 16_384
 MAX_CELLS = 8192
 BANDED_VISITORS = 12
@@ -119,9 +122,12 @@ class Cells:
         left, right = distance_factors(visitors["features"], residents["features"], np.float32)
         limit = np.minimum(reach * reach * (1 + 1e-6), np.finfo(left.dtype).max).astype(left.dtype)
 
+        def squared(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            return squared_distances(visitors["features"][i], residents["features"][j])
+
         def confirm(candidates: list[tuple[np.ndarray, np.ndarray]]) -> Pairs:
             i, j = map(np.concatenate, zip(*candidates, strict=True))
-            distance = np.sqrt(squared_distances(visitors["features"][i], residents["features"][j]))
+            distance = np.sqrt(per_pair(squared, i, j))
             close = distance <= reach[i]
             return i[close], j[close], distance[close]
 
@@ -142,13 +148,16 @@ class Cells:
         A pair from two cells belongs to the cell that holds its midpoint. Its visitor is then at most
         half the radius from that cell, so points need to be routed only that far.
         """
+        here, n_residents = residents["home"][0], len(residents["id"])
+        visitor_turn = self._turns(visitors["features"], visitors["home"], np.full_like(visitors["home"], here))
+
+        def resident_turn(other: np.ndarray, j: np.ndarray) -> np.ndarray:
+            return self._turns(residents["features"][j], residents["home"][j], other)
+
         reach = np.full(len(visitors["id"]), radius)
         for i, j, distance in self.pairs_within(visitors, residents, reach, reach, once=True):
-            x, y = visitors["features"][i], residents["features"][j]
-            there, here = self.pivots[visitors["home"][i]], self.pivots[residents["home"][j]]
-            middle, same_cell = (there + here) / 2, visitors["home"][i] == residents["home"][j]
-            first = np.where(same_cell, x[:, self._sweep_axis], row_dots(x - middle, there - here))
-            second = np.where(same_cell, y[:, self._sweep_axis], row_dots(y - middle, here - there))
+            cases, case = np.unique(visitors["home"][i] * np.int64(n_residents) + j, return_inverse=True)
+            first, second = visitor_turn[i], per_pair(resident_turn, *np.divmod(cases, n_residents))[case]
             ours = (first < second) | ((first == second) & (visitors["id"][i] < residents["id"][j]))
             yield i[ours], j[ours], distance[ours]
 
@@ -158,6 +167,14 @@ class Cells:
         length = np.linalg.norm(line, axis=1)
         return row_dots(residents["features"][j] - visitors["features"][i], line) / np.where(length, length, 1)
 
+    def _turns(self, vectors: np.ndarray, home: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Of two points, the one with the lower turn is the pair's visitor; ``other`` is its partner's cell.
+
+        Across cells the turn is the point's depth behind the halfway plane, and within one a coordinate.
+        """
+        own, far = self.pivots[home], self.pivots[other]
+        return np.where(home == other, vectors[:, self._sweep_axis], row_dots(vectors - (own + far) / 2, own - far))
+
     def _doubt(self, vectors: np.ndarray) -> np.ndarray:
         """A generous bound on the floating-point error of each vector's place between two pivots."""
         return 1e-13 * (np.abs(vectors).sum(axis=1) + np.abs(self.pivots).sum(axis=1).max())

@@ -14,6 +14,7 @@ from cardsieve.functions.draws import random_key
 from cardsieve.operators.lookups import join_groups
 from cardsieve.session import materialize
 
+# The largest graph that one task finishes: 32 MB of edges.
 EDGES_PER_TASK = 2_000_000
 
 
@@ -39,12 +40,13 @@ def connected_components(edges: DataFrame, most_edges: int, depth: int = 0) -> D
     if most_edges <= EDGES_PER_TASK:
         return edges.groupBy("graph").applyInArrow(_label_graph, "graph int, id bigint, component bigint")
 
+    # Vertices with the same leader form a team, which takes their lowest id as its name.
     followers = materialize(_choose_leaders(edges, depth))
     teams = materialize(
         followers.groupBy("graph", "leader").agg(F.expr("min(id) AS team"), F.expr("count(*) AS size"))
     )
     team_of = materialize(join_groups(followers, teams, ["graph", "leader"], "size"))
-    for end, other in ("ab", "ba"):
+    for end, other in (("a", "b"), ("b", "a")):
         lookup = team_of.selectExpr("graph", f"id AS {end}", "team", "degree")
         renamed = join_groups(edges, lookup, ["graph", end], "degree")
         edges = materialize(renamed.selectExpr("graph", f"team AS {end}", other).distinct())

@@ -20,9 +20,10 @@ from cardsieve.functions.vectors import group_rows
 from cardsieve.operators.lookups import fields_of, join_null_safe, small_frame
 from cardsieve.session import materialize
 
+# No pass collects more than this many values or histogram slots.
 FETCHED_VALUES = 200_000
-SLOTS_PER_BRACKET = 1024
 MAX_SLOTS = 2_000_000
+SLOTS_PER_BRACKET = 1024
 
 # The first histogram needs no knowledge of the data: its slots are 6% wide on a signed log scale.
 _BAND = "if(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 800) * 16))"

@@ -22,6 +22,7 @@ from cardsieve.functions.draws import random_index
 from cardsieve.functions.vectors import group_rows, to_arrow, to_matrix
 from cardsieve.operators.lookups import Sized, fields_of, join_groups
 
+# The expected visitors, and residents, of a full tile.
 MIN_TILE_SIDE, MAX_TILE_SIDE = 2048, 32_768
 ROWS_PER_TASK = 500_000
 
@@ -111,6 +112,7 @@ def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
     # Tiles shrink below their largest size only when there would be too few to occupy the cluster.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     side = int(min(max(math.sqrt(n_pairs / (2 * cores)), MIN_TILE_SIDE), MAX_TILE_SIDE))
+    # Small inputs get as many tasks as repay their start; large ones enough to keep each task short.
     worthwhile = max(n_pairs / (8 * MIN_TILE_SIDE**2), n_rows / (4 * MIN_TILE_SIDE))
     needed = max(4 * n_pairs / MAX_TILE_SIDE**2, n_rows / ROWS_PER_TASK)
     n_tasks = math.ceil(max(1, min(worthwhile, 2 * cores), min(needed, 100 * cores)))

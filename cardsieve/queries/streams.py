@@ -13,7 +13,7 @@ from cardsieve.schema import ID_COLUMNS, MEASURES
 from cardsieve.session import scratch_location
 from cardsieve.sources.folders import child
 from cardsieve.sources.outputs import read_output
-from cardsieve.sources.tables import load_table, table_path
+from cardsieve.sources.tables import first_available, load_table, table_path
 from cardsieve.streaming import transactions
 from cardsieve.streaming.exports import file_audit, ingest_arriving_exports
 from cardsieve.streaming.plumbing import paced_reader, replay
@@ -26,7 +26,8 @@ def _arriving(spark: SparkSession, data_dir: str, table: str = "card_txns") -> D
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports as they arrive, each file once, and return the audit per file."""
-    source, location = unpacked_exports(spark, data_dir), scratch_location(spark, "stream-ingest")
+    source = first_available(spark, unpacked_exports(spark, data_dir))
+    location = scratch_location(spark, "stream-ingest")
     ingest_arriving_exports(paced_reader(spark, source), source, location).awaitTermination()
     return file_audit(spark, location)
 

@@ -11,6 +11,7 @@ from cardsieve.functions.values import quoted
 from cardsieve.functions.vectors import is_complete
 from cardsieve.operators.numbering import number_rows
 from cardsieve.schema import CSV_NAMES, ID_COLUMNS, MEASURES, WIDTH, require_points, require_transactions
+from cardsieve.session import materialize
 from cardsieve.sources import folders
 from cardsieve.sources.csv_exports import validate
 from cardsieve.sources.csv_lines import read_lines
@@ -67,7 +68,7 @@ def read_transactions(spark: SparkSession, locations: str | Sequence[str]) -> tu
 def _with_unique_ids(table: DataFrame) -> DataFrame:
     for key in _COMPOUND_KEYS:
         if set(key) <= set(table.columns):
-            return number_rows(table, key).drop(*key, "source").withColumnRenamed("row_no", "row_id")
+            return materialize(number_rows(table, key).drop(*key, "source").withColumnRenamed("row_no", "row_id"))
     return table
 
 

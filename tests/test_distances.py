@@ -1,5 +1,7 @@
 """Properties of the in-task distance helpers, on vectors with many ties and at extreme scales."""
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,3 +66,17 @@ def test_every_close_pair_belongs_to_exactly_one_cell(cloud, n_pivots, steps):
         for i, j, _ in cells.unordered_pairs(visitors, residents, radius):
             found += np.sort([visitors["id"][i], residents["id"][j]], axis=0).T.tolist()
     assert sorted(found) == np.argwhere(np.triu(np.sqrt(all_squared(x, x)) <= radius, 1)).tolist()
+
+
+def test_a_tile_in_which_all_pairs_are_close_needs_little_memory():
+    x = np.random.default_rng(12).normal(0, 0.05, (8064, 30))
+    x[:64, 0] = -0.5
+    points = {"id": np.arange(len(x)), "features": x, "home": np.zeros(len(x), int)}
+    tile = take_rows(points, slice(64)), take_rows(points, slice(64, None))
+    tracemalloc.start()
+    try:
+        n_pairs = sum(len(i) for i, _, _ in Cells(np.zeros((1, 30))).unordered_pairs(*tile, 2.0))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_pairs == 64 * 8000 and peak_bytes < n_pairs * x[0].nbytes
