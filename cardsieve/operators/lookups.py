@@ -63,6 +63,11 @@ class Sized:
         """Whether every executor may be given a copy."""
         return self.measured["n_bytes"] <= BROADCAST_BYTES
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The table, marked for broadcast if it fits."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other, as they do in ``groupBy``."""
@@ -86,17 +91,28 @@ def join_groups(
     if largest is not None and largest <= LIGHT_GROUP_ROWS:
         return join_null_safe(rows, groups, keys)
 
-    size = quoted(size)
-    sized = Sized.of(groups, total=f"sum({size})", largest=f"max({size})")
-    groups = sized.frame
+    sized = _measure_groups(groups, size)
     if sized.fits_broadcast:
-        return join_null_safe(rows, F.broadcast(groups), keys)
-    threshold = max(LIGHT_GROUP_ROWS, sized.measured["total"] // MAX_HEAVY_GROUPS)
-    if sized.measured["largest"] <= threshold:
-        return join_null_safe(rows, groups, keys)
-    heavy = F.broadcast(groups.where(f"{size} > {threshold}"))
+        return join_null_safe(rows, F.broadcast(sized.frame), keys)
+    return _join_by_weight(rows, sized, keys, size)
+
+
+def join_many_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """``join_groups`` for groups about as numerous as the rows: only the heavy ones are ever broadcast."""
+    return _join_by_weight(rows, _measure_groups(groups, size), keys, size)
+
+
+def _measure_groups(groups: DataFrame, size: str) -> Sized:
+    return Sized.of(groups, total=f"coalesce(sum({quoted(size)}), 0)", largest=f"coalesce(max({quoted(size)}), 0)")
+
+
+def _join_by_weight(rows: DataFrame, groups: Sized, keys: Sequence[str], size: str) -> DataFrame:
+    threshold = max(LIGHT_GROUP_ROWS, groups.measured["total"] // MAX_HEAVY_GROUPS)
+    if groups.measured["largest"] <= threshold:
+        return join_null_safe(rows, groups.frame, keys)
+    heavy = F.broadcast(groups.frame.where(f"{quoted(size)} > {threshold}"))
     other_rows = join_null_safe(rows, heavy, keys, "left_anti")
-    return join_null_safe(rows, heavy, keys).unionByName(join_null_safe(other_rows, groups, keys))
+    return join_null_safe(rows, heavy, keys).unionByName(join_null_safe(other_rows, groups.frame, keys))
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

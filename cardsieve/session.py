@@ -1,6 +1,5 @@
 """Session set-up, the shared working folder, and durable intermediate results."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Mapping
@@ -34,16 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Where that is unset, it is a folder in the session's warehouse, which executors share as well.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cardsieve-"))
-    return configured or context.getCheckpointDir()
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -70,6 +66,18 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: for wide tables whose readers each need few columns or rows."""
+    location = scratch_location(frame.sparkSession, purpose)
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's small stages do not leave executors idle."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

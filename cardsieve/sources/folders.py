@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -60,10 +60,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file. Fails if it exists."""
+    write_bytes(spark, location, [text.encode()])
+
+
+def write_bytes(spark: SparkSession, location: str, pieces: Iterable[bytes]) -> None:
+    """Create a file from consecutive pieces. Fails if it exists."""
     files, path = _open(spark, location)
     stream = files.create(path, False)
     try:
-        stream.write(text.encode())
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
 
