@@ -1,7 +1,8 @@
 """Judge documents by length and repetition, and by how usual their n-gram perplexity is for their language.
 
 Text that surprises the model far more than most is garbled, and text that surprises it far less is padding
-or boilerplate. So each language has a lower and an upper band.
+or boilerplate. So each language has a lower and an upper band. Perplexity is taken both per byte and per
+word: symbols glued to every word leave the first nearly unchanged, and separators between words the second.
 """
 
 from dataclasses import dataclass
@@ -22,23 +23,24 @@ from cardsieve.session import materialize
 # The characters that markup and spam use, and prose seldom does.
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Quartiles are taken of bits per byte at this many decimals, which bounds the distinct values of a language.
-_BAND_DECIMALS = 3
+UNITS = ("byte", "word")
+# Quartiles are taken of rates rounded to a thousandth of their size, which bounds the distinct values.
+_RATE_DECIMALS = 3
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document has to keep.
 
-    The bands lie ``band_width`` interquartile ranges outside the quartiles of a language's bits per byte,
-    and at least ``min_margin`` bits. Short texts scatter more by chance alone, so for one shorter than
-    its language's geometric mean the margin grows with the square root of the ratio.
+    The bands lie ``band_width`` interquartile ranges outside the quartiles of a language's bits per unit,
+    and at least ``min_margin`` of the lower quartile. Short texts scatter more by chance alone, so for one
+    shorter than its language's geometric mean the margin grows with the square root of the ratio.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    band_width: float = 3.0
-    min_margin: float = 0.1
+    band_width: float = 1.5
+    min_margin: float = 0.03
 
 
 def judge_quality(
@@ -54,10 +56,12 @@ def judge_quality(
     Words lie between ASCII white space. ``word_chars`` counts their code points, ``n_dup_lines`` the lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in any three-word window that
     occurs twice or more. ``base_failed`` tells that the text is too short or too repetitive. It is ``kept``
-    if not, and if its ``perplexity`` per byte lies between ``lower_band`` and ``upper_band``, inclusive.
+    if not, and if for each of ``UNITS`` its ``<unit>_perplexity`` lies between ``<unit>_lower_band`` and
+    ``<unit>_upper_band``, inclusive.
 
-    The bands come from all non-empty texts of the language; null is a language of its own. A null or empty
-    text has measures of 0 and no perplexity, and is not kept. Ids are only passed on and may be null.
+    The bands come from all texts of the language; null is a language of its own. A text without bytes or
+    words, as a null one is, has no perplexity by that unit and is not kept. The perplexity of a huge word
+    may be infinite. Ids are only passed on and may be null.
     """
     scorer = model.scorer()
 
@@ -70,22 +74,24 @@ def judge_quality(
     schema = ", ".join([*(f"{name} bigint" for name in (*MEASURES, "n_bytes")), SCORER_SCHEMA])
     scored = model.settle(with_computed(rows, start, [F.col("text"), F.col("language")], schema).drop("text"))
     # Rounding hides the order in which the costs were summed.
-    scored = materialize(scored.withColumn("rate", F.round(F.try_divide("bits", "n_bytes"), 9)))
+    rates = {f"{unit}_rate": F.round(F.try_divide("bits", f"n_{unit}s"), 9) for unit in UNITS}
+    scored = materialize(scored.withColumns(rates))
 
-    spread = F.greatest(rules.band_width * (F.col("q3") - F.col("q1")), F.lit(rules.min_margin))
-    margin = spread * F.sqrt(F.greatest(F.try_divide("usual_bytes", "n_bytes"), F.lit(1.0)))
-    lower, upper = F.col("q1") - margin, F.col("q3") + margin
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    in_band = F.coalesce(F.col("rate").between(lower, upper), F.lit(False))
+    widening = F.sqrt(F.greatest(F.try_divide("usual_bytes", "n_bytes"), F.lit(1.0)))
+    kept, figures = ~base_failed, {}
+    for unit in UNITS:
+        rate, q1, q3 = (F.col(f"{unit}_{name}") for name in ("rate", "q1", "q3"))
+        margin = F.greatest(rules.band_width * (q3 - q1), rules.min_margin * q1) * widening
+        kept &= F.coalesce(rate.between(q1 - margin, q3 + margin), F.lit(False))
+        figures |= {f"{unit}_perplexity": rate, f"{unit}_lower_band": q1 - margin, f"{unit}_upper_band": q3 + margin}
     return join_groups(scored, _language_norms(scored), ["language"], "n_docs").select(
         F.col("id").alias(id_column),
         *MEASURES,
         base_failed.alias("base_failed"),
-        (~base_failed & in_band).alias("kept"),
-        F.pow(2.0, "rate").alias("perplexity"),
-        F.pow(2.0, lower).alias("lower_band"),
-        F.pow(2.0, upper).alias("upper_band"),
+        kept.alias("kept"),
+        *(F.pow(2.0, bits).alias(name) for name, bits in figures.items()),
     )
 
 
@@ -123,13 +129,20 @@ def _in_repeated_window(words: pa.Array, bounds: np.ndarray) -> np.ndarray:
 
 
 def _language_norms(scored: DataFrame) -> DataFrame:
-    """Per language, the quartiles ``q1`` and ``q3`` of the bits per byte, and the usual length of a text."""
-    steps = scored.groupBy("language", F.round("rate", _BAND_DECIMALS).alias("rate")).agg(
-        F.expr("count(*) AS n_docs"), F.expr("count(rate) AS n_scored"), F.expr("sum(ln(n_bytes)) AS log_bytes")
+    """Per language, the quartiles of the bits per unit, and the usual length of a text."""
+    rates = ", ".join(f"'{unit}', exp(round(ln({unit}_rate), {_RATE_DECIMALS}))" for unit in UNITS)
+    steps = (
+        scored.selectExpr("language", "ln(n_bytes) AS size", f"stack({len(UNITS)}, {rates}) AS (unit, rate)")
+        .groupBy("language", "unit", "rate")
+        .agg(*map(F.expr, ("count(*) AS n_docs", "count(size) AS n_sizes", "sum(size) AS sizes")))
+    )
+    quartiles = (
+        F.expr(f"percentile(if(unit = '{unit}', rate, NULL), {share}, n_docs) AS {unit}_{name}")
+        for unit in UNITS
+        for name, share in (("q1", 0.25), ("q3", 0.75))
     )
     return steps.groupBy("language").agg(
-        F.expr("sum(n_docs) AS n_docs"),
-        F.expr("percentile(rate, 0.25, n_docs) AS q1"),
-        F.expr("percentile(rate, 0.75, n_docs) AS q3"),
-        F.expr("round(exp(try_divide(sum(log_bytes), sum(n_scored)))) AS usual_bytes"),
+        F.expr(f"sum(n_docs) DIV {len(UNITS)} AS n_docs"),
+        F.expr("round(exp(try_divide(sum(sizes), sum(n_sizes)))) AS usual_bytes"),
+        *quartiles,
     )
