@@ -27,7 +27,7 @@ class Detector:
     """One kind of credential part.
 
     The ``pattern`` is ASCII-only and valid both for ``re`` and for RE2. Its last group, or else the whole
-    match, is the part's value. A match whose value is too short or not ``plausible`` is dropped.
+    match, is the part's value and ends its span. A match whose value is too short or not ``plausible`` is dropped.
     """
 
     kind: str
@@ -42,7 +42,7 @@ class Detector:
         for match in re.finditer(self.pattern, text, re.ASCII):
             value = match[match.re.groups]
             if len(value) >= self.min_length and self.plausible(value):
-                yield match.start(), match.start(match.re.groups), match.end()
+                yield match.start(), *match.span(match.re.groups)
 
 
 def _looks_random(value: str) -> bool:
