@@ -49,11 +49,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _observed(frame: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), observation
+
+
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named SQL aggregates in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(frame.observe(observation, *metrics)), observation.get
+    observed, observation = _observed(frame, aggregates)
+    return materialize(observed), observation.get
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -65,10 +69,16 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, as Parquet: for wide tables whose readers each need few columns or rows."""
     location = scratch_location(frame.sparkSession, purpose)
-    frame.write.parquet(location)
+    frame.write.option("parquet.enable.dictionary", False).parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def store_measured(frame: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``store``, and evaluate the named SQL aggregates in the same pass."""
+    observed, observation = _observed(frame, aggregates)
+    return store(observed, purpose), observation.get
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,26 @@ def data_files(spark: SparkSession, location: str) -> Iterator[str]:
             yield from data_files(spark, found) if status.isDirectory() else [found]
 
 
+def total_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The bytes and the number of the files at or below a location."""
+    files, path = _open(spark, location)
+    summary = files.getContentSummary(path)
+    return summary.getLength(), summary.getFileCount()
+
+
+class OwnFolder:
+    """A folder that this process makes under a name of its own, and therefore may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._files, self._path = _open(spark, self.location)
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with what has been written to it."""
+        self._files.delete(self._path, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name. Fails if that name is taken."""
     files, old = _open(spark, source)

@@ -1,17 +1,19 @@
 """Publishing results so that a stopped or repeated job never shows half a table, or a row twice.
 
-Work is written under a hidden name and renamed when it is complete. Nothing is ever deleted::
+Each run writes to a folder of its own and adds a marker last. Readers take the newest marked run. Nothing
+is renamed or replaced, so this also holds on object stores::
 
-    <output>/current/<table>/      the latest complete run; read it like any Parquet table
-    <output>/current/report.json   its figures
-    <output>/_history/<stamp>/     earlier runs
-    <output>/_pending-<id>/        a run in progress, or what a stopped one left
+    <output>/run-<number>-<id>/<table>/       a plain Parquet table
+    <output>/run-<number>-<id>/report.json    the run's figures
+    <output>/run-<number>-<id>/_COMPLETE      absent while the run is in progress, or if it was stopped
+
+Wherever a job takes an input location, ``<output>/current/<table>`` stands for the newest marked run's table.
 """
 
 import json
 import logging
+import re
 import uuid
-from datetime import UTC, datetime
 from functools import partial
 from typing import Any, Self
 
@@ -25,12 +27,18 @@ from cardsieve.sources.folders import child
 
 logger = logging.getLogger(__name__)
 
-_CURRENT, _REPORT = "current", "report.json"
+_CURRENT, _REPORT, _MARKER = "current", "report.json", "_COMPLETE"
 _MAX_REPORT_BYTES = 1 << 24
 
 
-def _pending(location: str) -> str:
-    return child(location, f"_pending-{uuid.uuid4().hex}")
+def _runs(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """The number and folder of every run, complete or not, newest first."""
+    names = (re.fullmatch(r"run-(\d+)-\w+", name) for name in folders.entries(spark, location))
+    return sorted(((int(name[1]), child(location, name[0])) for name in names if name), reverse=True)
+
+
+def _newest_complete_run(spark: SparkSession, location: str) -> str | None:
+    return next((run for _, run in _runs(spark, location) if folders.exists(spark, child(run, _MARKER))), None)
 
 
 def _write_counted(frame: DataFrame, path: str) -> int:
@@ -47,8 +55,8 @@ class JobOutput:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.row_counts: dict[str, int] = {}
-        self._location = location
-        self._folder = _pending(location)
+        number = max((number for number, _ in _runs(spark, location)), default=0) + 1
+        self._folder = folders.OwnFolder(spark, location, f"run-{number:06}")
         self._schemas: dict[str, StructType] = {}
         self._facts: dict[str, Any] = {}
 
@@ -60,8 +68,8 @@ class JobOutput:
             self._publish()
 
     def path(self, name: str) -> str:
-        """Where the named table lies at present."""
-        return child(self._folder, name)
+        """Where the named table lies."""
+        return child(self._folder.location, name)
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Write one Parquet table."""
@@ -71,8 +79,13 @@ class JobOutput:
         """Write several tables side by side."""
         concurrently(self.spark, *(partial(self.write, name, frame) for name, frame in frames.items()))
 
+    def quarantine(self, rejects: DataFrame | None) -> None:
+        """Write the rejected lines of an input, if it is of a kind that can have any."""
+        if rejects is not None:
+            self.write("quarantine", rejects)
+
     def read(self, name: str) -> DataFrame:
-        """A table of this run. One that is read before publishing is valid only until then."""
+        """A table of this run."""
         return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     def report(self, **facts: Any) -> None:
@@ -80,30 +93,41 @@ class JobOutput:
         logger.info("%s", json.dumps(facts))
         self._facts.update(facts)
 
+    def withdraw(self) -> None:
+        """Remove this run, once a later one has taken its place."""
+        self._folder.remove()
+
     def _publish(self) -> None:
         report = {**self._facts, "table_rows": dict(sorted(self.row_counts.items()))}
         folders.write_text(self.spark, self.path(_REPORT), json.dumps(report, indent=2))
-        current = child(self._location, _CURRENT)
-        if folders.exists(self.spark, current):
-            stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
-            folders.rename(self.spark, current, child(self._location, "_history", stamp))
-        folders.rename(self.spark, self._folder, current)
-        self._folder = current
+        folders.write_text(self.spark, self.path(_MARKER), "")
 
 
 def published(location: str, name: str) -> str:
-    """Where the latest complete run keeps the named table."""
+    """The location that stands for the named table of the newest complete run."""
     return child(location, _CURRENT, name)
 
 
+def resolve(spark: SparkSession, location: str) -> str:
+    """The real place of a ``published`` location. Any other location is returned as it is."""
+    output, found, name = str(location).rpartition(f"/{_CURRENT}/")
+    run = _newest_complete_run(spark, output) if output and found else None
+    return child(run, name) if run else str(location)
+
+
+def has_published(spark: SparkSession, location: str) -> bool:
+    """Whether any run at a location is complete."""
+    return _newest_complete_run(spark, location) is not None
+
+
 def read_output(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A table of the latest complete run."""
-    return spark.read.parquet(published(location, name))
+    """A table of the newest complete run."""
+    return spark.read.parquet(resolve(spark, published(location, name)))
 
 
 def read_report(spark: SparkSession, location: str) -> dict[str, Any]:
-    """The report of the latest complete run."""
-    return json.loads(folders.read_bytes(spark, published(location, _REPORT), _MAX_REPORT_BYTES))
+    """The report of the newest complete run."""
+    return json.loads(folders.read_bytes(spark, resolve(spark, published(location, _REPORT)), _MAX_REPORT_BYTES))
 
 
 def append_once(frame: DataFrame, table: str, partition: str) -> int:
@@ -111,7 +135,7 @@ def append_once(frame: DataFrame, table: str, partition: str) -> int:
 
     The partition appears whole. If it is already there, nothing happens.
     """
-    spark, staged, target = frame.sparkSession, _pending(table), child(table, partition)
+    spark, staged, target = frame.sparkSession, child(table, f"_pending-{uuid.uuid4().hex}"), child(table, partition)
     if folders.exists(spark, target):
         return 0
     n_rows = _write_counted(frame, staged)

@@ -7,6 +7,7 @@ goes on where it stopped. By default it takes what has arrived and ends; with ``
 import logging
 import math
 import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -16,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cardsieve.session import concurrently, scratch_location
-from cardsieve.sources.folders import child
-from cardsieve.sources.outputs import JobOutput, append_once
+from cardsieve.sources.folders import child, total_size
+from cardsieve.sources.outputs import JobOutput, append_once, has_published, read_report
 
 logger = logging.getLogger(__name__)
 
+# A batch takes at most this much input, or one larger file, however long the backlog is.
+BATCH_BYTES = 8 << 30
 REPLAY_BATCHES = 3
+# A job keeps this many of the snapshots that it has published, so that slow readers can finish.
+KEPT_SNAPSHOTS = 10
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _settings_lock = threading.Lock()
@@ -79,13 +84,34 @@ def append_to_tables(
 
 def keep_current(totals: DataFrame, location: str, name: str, every: str | None) -> StreamingQuery:
     """Publish a streaming aggregate whole after each batch, as the table ``<location>/current/<name>``."""
+    publish = _publisher(location, name, lambda snapshot, _: snapshot)
+    return _start(totals, totals.writeStream.outputMode("complete").foreachBatch(publish), location, every)
+
+
+def keep_updated(
+    stream: DataFrame, update: Callable[[DataFrame, int], DataFrame], location: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Like ``keep_current``, for a table that ``update`` makes from a batch, its number and the table so far."""
+    return _start(stream, stream.writeStream.foreachBatch(_publisher(location, name, update)), location, every)
+
 
-    def publish(snapshot: DataFrame, batch_no: int) -> None:
-        with JobOutput(snapshot.sparkSession, location) as output:
+def _publisher(location: str, name: str, update: Callable[[DataFrame, int], DataFrame]) -> Callable:
+    snapshots = deque()
+
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        if has_published(spark, location) and read_report(spark, location)["batch_no"] == batch_no > 0:
+            # The batch has come again after a stop. It is in the table already, but the state must still see it.
+            batch.write.format("noop").mode("append").save()
+            return
+        with JobOutput(spark, location) as output:
             output.report(batch_no=batch_no)
-            output.write(name, snapshot)
+            output.write(name, update(batch, batch_no))
+        snapshots.append(output)
+        if len(snapshots) > KEPT_SNAPSHOTS:
+            snapshots.popleft().withdraw()
 
-    return _start(totals, totals.writeStream.outputMode("complete").foreachBatch(publish), location, every)
+    return publish
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:
@@ -101,11 +127,17 @@ def thin_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader whose batches hold at most ``BATCH_BYTES``."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def paced_reader(spark: SparkSession, source: str) -> DataStreamReader:
-    """A reader that spreads the files now at ``source`` over about ``REPLAY_BATCHES`` batches."""
-    n_files = len(spark.read.option("recursiveFileLookup", True).text(source).inputFiles())
-    per_batch = math.ceil(n_files / REPLAY_BATCHES) if n_files > REPLAY_BATCHES + 1 else 1
-    return spark.readStream.option("maxFilesPerTrigger", per_batch)
+    """A ``bounded_reader`` that also spreads a small ``source`` over about ``REPLAY_BATCHES`` batches."""
+    n_bytes, n_files = total_size(spark, source)
+    # Files are not split, so a batch gets half a file's room beyond its share.
+    share = math.ceil(n_bytes / REPLAY_BATCHES + n_bytes / (2 * max(n_files, 1)))
+    return spark.readStream.option("maxBytesPerTrigger", min(max(share, 1), BATCH_BYTES))
 
 
 def replay(spark: SparkSession, source: str) -> DataFrame:

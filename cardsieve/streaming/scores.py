@@ -1,15 +1,68 @@
 """Monitoring fraud scorers as their scores arrive."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.operators.classification import confusion_counts, labelled_scores, with_fraud_measures
-from cardsieve.streaming.plumbing import keep_current, thin_copies
+from cardsieve.operators.classification import (
+    OUTCOMES,
+    confusion_counts,
+    distinct_scores,
+    known_labels,
+    with_fraud_measures,
+)
+from cardsieve.session import materialize_measured, scratch_location
+from cardsieve.sources.outputs import read_output
+from cardsieve.streaming.plumbing import keep_updated, thin_copies
+
+LABELS_PER_RANGE = 4_000_000
+
+_TABLE = "scorer_metrics"
+
+
+@dataclass(frozen=True)
+class LabelRanges:
+    """``(row_id, label)`` in one folder per range of ids. ``range_no`` is SQL for the range of a ``row_id``."""
+
+    table: DataFrame
+    range_no: str
+
+    @classmethod
+    def write(cls, transactions: DataFrame) -> "LabelRanges":
+        """Lay the usable labels out in the shared folder, in ranges of equal width."""
+        spark, labels = transactions.sparkSession, known_labels(transactions)
+        n_labels, low, high = labels.selectExpr("count(*)", "ifnull(min(row_id), 0)", "ifnull(max(row_id), 0)").first()
+        n_ranges = max(1, math.ceil(n_labels / LABELS_PER_RANGE))
+        place = f"(row_id - {float(low)}D) / {float(high - low + 1)}D * {n_ranges}"
+        range_no = f"int(least(greatest({place}, 0), {n_ranges - 1}))"
+
+        ranged, location = labels.selectExpr("*", f"{range_no} AS range_no"), scratch_location(spark, "labels")
+        # Tasks get equal numbers of rows, so a crowded range is written by several.
+        ranged.repartitionByRange(n_ranges, "row_id").write.partitionBy("range_no").parquet(location)
+        return cls(spark.read.schema(ranged.schema).parquet(location), range_no)
+
+    def label(self, scores: DataFrame) -> DataFrame:
+        """Give scores their labels, reading only the ranges in which their ids lie."""
+        scores, measured = materialize_measured(scores, touched=f"collect_set({self.range_no})")
+        return scores.join(self.table.where(F.col("range_no").isin(list(measured["touched"]))), "row_id")
 
 
 def monitor_scorers(
     scores: DataFrame, transactions: DataFrame, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``scorer_metrics`` current against the labels of a static table. A redelivered score counts once."""
-    metrics = with_fraud_measures(confusion_counts(labelled_scores(thin_copies(scores), transactions)))
-    return keep_current(metrics, location, "scorer_metrics", every)
+    """Keep ``scorer_metrics`` current against the labels of a static table. A redelivered score counts once.
+
+    The transactions are read once, when the job starts. Each batch adds its counts to the published ones.
+    """
+    labels = LabelRanges.write(transactions)
+
+    def update(batch: DataFrame, batch_no: int) -> DataFrame:
+        counts = confusion_counts(labels.label(batch))
+        if batch_no > 0:
+            counts = counts.union(read_output(batch.sparkSession, location, _TABLE).select(counts.columns))
+        return with_fraud_measures(counts.groupBy("scorer").agg(*(F.sum(name).alias(name) for name in OUTCOMES)))
+
+    return keep_updated(distinct_scores(thin_copies(scores)), update, location, _TABLE, every)
