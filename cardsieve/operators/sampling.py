@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.draws import SEED, random_key
 from cardsieve.functions.values import quoted
-from cardsieve.operators.lookups import collect_bounded
+from cardsieve.operators.lookups import join_groups
+from cardsieve.operators.numbering import with_preceding_total
 from cardsieve.operators.selection import select_ranks
+from cardsieve.session import materialize, materialize_measured
 
 TEST_SHARE = Fraction(1, 5)
+# Figures on up to this many labels are worked out locally, in fewer passes. More labels stay in DataFrames.
+FEW_CLASSES = 16
 
 
-def class_counts(frame: DataFrame, label: str = "label") -> dict[int, int]:
-    """The number of rows of each non-null label."""
-    counts = frame.where(f"{quoted(label)} IS NOT NULL").groupBy(label).count()
-    return dict(sorted(collect_bounded(counts, "classes")))
+def class_sizes(frame: DataFrame, label: str = "label") -> DataFrame:
+    """Each non-null label with its ``n_rows``."""
+    return frame.where(f"{quoted(label)} IS NOT NULL").groupBy(label).agg(F.expr("count(*) AS n_rows"))
+
+
+def few_class_counts(frame: DataFrame, label: str = "label") -> dict[int, int] | None:
+    """The ``class_sizes`` as a dictionary, or None if there are more than ``FEW_CLASSES``."""
+    counts = class_sizes(frame, label).take(FEW_CLASSES + 1)
+    return dict(sorted(counts)) if len(counts) <= FEW_CLASSES else None
 
 
 def train_quotas(counts: Mapping[int, int], test_share: Fraction = TEST_SHARE) -> dict[int, int]:
@@ -57,7 +66,7 @@ def stratified_split(
 
     Rows without a label are left out.
     """
-    key = random_key(f"bigint({quoted(row_id)})", "split", seed)
+    key = _split_key(row_id, seed)
     labelled = frame.where(f"{quoted(label)} IS NOT NULL")
     keys = labelled.selectExpr(quoted(label), f"{key} AS value", "1L AS weight")
     last_in_train = select_ranks(keys, [label], lambda group, n: [quotas[group[0]] - 1])
@@ -65,6 +74,40 @@ def stratified_split(
     return labelled.selectExpr("*", f"if({key} <= {per_class(label, cutoffs)}, 'train', 'test') AS split")
 
 
+def split_by_label(frame: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """``stratified_split`` under ``train_quotas`` for any number of labels. Also adds ``label_test_rows``."""
+    counts = few_class_counts(frame)
+    if counts is not None:
+        quotas = train_quotas(counts, test_share)
+        test_rows = per_class("label", {label: counts[label] - quotas[label] for label in counts})
+        return stratified_split(frame, quotas, seed=seed).withColumn("label_test_rows", F.expr(test_rows))
+
+    key, labelled = _split_key("row_id", seed), frame.where("label IS NOT NULL")
+    classes = with_preceding_total(_quota_table(class_sizes(frame), test_share), ["label"], "n_rows", "start")
+    keys = with_preceding_total(labelled.selectExpr("label", f"{key} AS key", "1L AS one"), ["label", "key"], "one", "place")
+    last_in_train = classes.selectExpr("*", "start + quota - 1 AS place").join(keys, ["label", "place"], "left")
+    cutoffs = last_in_train.selectExpr("label", "n_rows AS _size", "key AS _cutoff", "n_rows - quota AS label_test_rows")
+    return join_groups(labelled, cutoffs, ["label"], "_size").selectExpr(
+        *map(quoted, frame.columns), f"if({key} <= _cutoff, 'train', 'test') AS split", "label_test_rows"
+    )
+
+
+def _split_key(row_id: str, seed: int) -> str:
+    return random_key(f"bigint({quoted(row_id)})", "split", seed)
+
+
+def _quota_table(sizes: DataFrame, test_share: Fraction) -> DataFrame:
+    """``train_quotas`` as ``(label, n_rows, quota)``."""
+    sizes, measured = materialize_measured(sizes, total="sum(n_rows)")
+    total = measured["total"]
+    places = total - math.ceil(total * test_share)
+    claim = f"CAST(n_rows AS decimal(19, 0)) * {places}"
+    shares = sizes.selectExpr("*", f"{claim} DIV {total} AS whole", f"-bigint({claim} % {total}) AS turn", "1L AS one")
+    left_over = places - shares.agg(F.sum("whole")).first()[0]
+    ranked = with_preceding_total(shares, ["turn", "label"], "one", "place")
+    return materialize(ranked.selectExpr("label", "n_rows", f"whole + int(place < {left_over}) AS quota"))
+
+
 def nested_samples(
     frame: DataFrame, sizes: Mapping[str, int], row_id: str = "row_id", seed: int = SEED
 ) -> DataFrame:

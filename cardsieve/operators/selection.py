@@ -15,17 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.errors import DataError
 from cardsieve.functions.vectors import group_rows
 from cardsieve.operators.lookups import fields_of, join_null_safe, small_frame
 from cardsieve.session import materialize
 
-# No pass collects more than this many values or histogram slots.
+# Brackets are narrowed until they hold no more than this many values.
 FETCHED_VALUES = 200_000
-MAX_SLOTS = 2_000_000
 SLOTS_PER_BRACKET = 1024
 
 # The first histogram needs no knowledge of the data: its slots are 6% wide on a signed log scale.
+# All doubles together fill fewer than 47,000 of them.
 _BAND = "if(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 800) * 16))"
 
 
@@ -68,7 +67,7 @@ def select_ranks(
     """For each group, the values at the zero-based ranks ``ranks(group, n)``, as far as it has those.
 
     ``values`` has one or more ``keys``, a finite ``value`` and the integer ``weight`` with which it counts.
-    Groups may be of any size, but only as many as columns or classes are.
+    Groups may be of any size, but their histograms are collected, so callers see to it that they are few.
     """
     selected, brackets = {}, []
     for group, slots in _split(_histogram(values, keys, _BAND), keys):
@@ -89,18 +88,14 @@ def select_ranks(
             finer = inside.selectExpr("bracket", "weight AS size", "value AS low", "value AS high").toArrow()
         else:
             values = materialize(inside)
-            n_slots = min(SLOTS_PER_BRACKET, MAX_SLOTS // len(brackets) - 1)
-            finer = _histogram(values, ["bracket"], f"floor((value - low) / (high - low) * {max(n_slots, 2)})")
+            finer = _histogram(values, ["bracket"], f"floor((value - low) / (high - low) * {SLOTS_PER_BRACKET})")
         brackets = [part for (i,), slots in _split(finer, ["bracket"]) for part in brackets[i].narrowed(slots)]
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], slot: str) -> pa.Table:
     aggregates = ("sum(weight) AS size", "min(value) AS low", "max(value) AS high")
     slots = values.groupBy(*keys, F.expr(f"{slot} AS slot")).agg(*map(F.expr, aggregates))
-    table = slots.drop("slot").limit(MAX_SLOTS + 1).toArrow()
-    if table.num_rows > MAX_SLOTS:
-        raise DataError(f"Too many distinct values of {', '.join(keys)} to treat them as columns or classes")
-    return table
+    return slots.drop("slot").toArrow()
 
 
 def _split(slots: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:

@@ -16,8 +16,8 @@ from cardsieve.operators.lookups import small_frame
 from cardsieve.operators.numbering import number_rows
 from cardsieve.operators.outliers import Fences, box_stats, fence_report, fit_fences
 from cardsieve.operators.sampling import train_quotas
-from cardsieve.schema import CLASSES, FEATURES, FRAUD, MEASURES, NORMAL, require_transactions
-from cardsieve.session import materialize, materialize_measured
+from cardsieve.schema import CLASSES, FEATURES, FRAUD, NORMAL, require_transactions
+from cardsieve.session import materialize, store, store_measured
 from cardsieve.sources.outputs import JobOutput
 
 # Values that cannot be right: the name of each rule, and the column that must not be negative.
@@ -36,15 +36,15 @@ def survives(fences: Fences) -> str:
 
 def cleaned(transactions: DataFrame) -> DataFrame:
     """The cleaned rows for further analysis, in the form of ``group_copies``."""
-    require_transactions(transactions)
-    copies = materialize(group_copies(transactions))
+    require_transactions(transactions, ["amount"])
+    copies = store(group_copies(transactions), "copies")
     return copies.where(survives(fit_amount_fences(copies)))
 
 
 def write_cleaned(transactions: DataFrame, output: JobOutput, order: Sequence[str] = ("row_id",)) -> None:
     """Write ``clean_transactions``, renumbered by ``order``; report the fences and each stage's rows."""
-    copies, stage_rows = materialize_measured(
-        group_copies(transactions, order), raw="coalesce(sum(n_copies), 0)", distinct="count(*)"
+    copies, stage_rows = store_measured(
+        group_copies(transactions, order), "copies", raw="coalesce(sum(n_copies), 0)", distinct="count(*)"
     )
     fences = fit_amount_fences(copies)
     kept = copies.where(survives(fences)).drop("n_copies", "last_copy")
@@ -60,21 +60,22 @@ def clean_table(transactions: DataFrame, location: str) -> DataFrame:
     return output.read("clean_transactions")
 
 
-def quality_report(copies: DataFrame) -> DataFrame:
+def quality_report(copies: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row on a delivery's shape, frauds, gaps, repeats and impossible values, from its ``group_copies``."""
 
     def over_all_rows(value: str) -> str:
         return f"coalesce(sum(n_copies * int({value})), 0)"
 
-    return copies.selectExpr("*", f"{count_missing(MEASURES)} AS n_missing").selectExpr(
+    measures = (*features, "label")
+    return copies.withColumn("n_missing", F.expr(count_missing(measures))).selectExpr(
         f"{over_all_rows('1')} AS n_rows",
-        f"{len(MEASURES)} AS n_columns",
+        f"{len(measures)} AS n_columns",
         f"{over_all_rows(f'label = {FRAUD}')} AS n_fraud",
         f"{over_all_rows('n_missing')} AS n_missing_cells",
         f"{over_all_rows('n_missing > 0')} AS n_incomplete_rows",
         "count(*) AS n_distinct_rows",
         f"{over_all_rows('1')} - count(*) AS n_duplicates",
-        *(f"count_if({column} < 0) AS n_{rule}" for rule, column in RULES.items()),
+        *(f"count_if({column} < 0) AS n_{rule}" for rule, column in RULES.items() if column in features),
     )
 
 
@@ -90,10 +91,10 @@ class StageCounts:
     fences: Fences
 
     @classmethod
-    def of(cls, copies: DataFrame) -> "StageCounts":
+    def of(cls, copies: DataFrame, features: Sequence[str] = FEATURES) -> "StageCounts":
         """Count the ``group_copies`` of a delivery as ``(stage, label, amount, complete, n_rows)``."""
         tallies = materialize(
-            copies.groupBy("label", "amount", F.expr(f"{all_finite(FEATURES)} AS complete")).agg(
+            copies.groupBy("label", "amount", F.expr(f"{all_finite(features)} AS complete")).agg(
                 F.expr("sum(n_copies) AS n_raw"), F.expr("count(*) AS n_distinct")
             )
         )

@@ -8,10 +8,10 @@ from cardsieve.functions.values import nan_to_null
 from cardsieve.functions.vectors import is_complete, vector_of
 from cardsieve.operators.duplicates import first_copies
 from cardsieve.operators.encoding import fit_indicators, one_hot
-from cardsieve.operators.sampling import class_counts, per_class, stratified_split, train_quotas
+from cardsieve.operators.sampling import split_by_label
 from cardsieve.operators.scaling import RobustScaler
 from cardsieve.operators.smote import oversample
-from cardsieve.schema import CLASSES, FEATURES, ID_COLUMNS, WIDTH, require_transactions
+from cardsieve.schema import CLASSES, FEATURES, WIDTH, feature_columns, require_transactions
 from cardsieve.session import materialize
 from cardsieve.sources.outputs import JobOutput
 from cardsieve.sources.tables import complete_points
@@ -21,7 +21,7 @@ SIDES = ("train", "test")
 
 def split_features_and_label(delivery: DataFrame) -> DataFrame:
     """``(row_id, features, label)``; every column but the ids and the label is a feature, in table order."""
-    features = [name for name in delivery.columns if name not in (*ID_COLUMNS, "label")]
+    features = feature_columns(delivery)
     return nan_to_null(delivery).selectExpr(
         "row_id", f"{vector_of(features)} AS features", f"if(label IN {CLASSES}, int(label), NULL) AS label"
     )
@@ -46,17 +46,10 @@ def fit_scaler(transactions: DataFrame, location: str) -> DataFrame:
 
 def split_table(transactions: DataFrame, location: str) -> DataFrame:
     """Publish the labelled rows as ``train`` and ``test``; return ``(row_id, label, split, label_test_rows)``."""
-    counts = class_counts(transactions)
-    quotas = train_quotas(counts)
-    split = stratified_split(transactions, quotas)
+    split, added = split_by_label(transactions), ("split", "label_test_rows")
     with JobOutput(transactions.sparkSession, location) as output:
-        output.write_all(**{side: split.where(f"split = '{side}'").drop("split") for side in SIDES})
-    test_rows = per_class("label", {label: counts[label] - quotas[label] for label in counts})
-    train, test = (
-        output.read(side).selectExpr("row_id", "label", f"'{side}' AS split", f"{test_rows} AS label_test_rows")
-        for side in SIDES
-    )
-    return train.union(test)
+        output.write_all(**{side: split.where(f"split = '{side}'").drop(*added) for side in SIDES})
+    return split.select("row_id", "label", *added)
 
 
 def balance_points(table: DataFrame) -> DataFrame:

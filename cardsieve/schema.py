@@ -1,6 +1,7 @@
 """The layout of a transaction table, and checks that a delivery follows it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType
@@ -25,6 +26,43 @@ CSV_NAMES = {
     "label": "Class",
 }
 
+# Columns that jobs add to the rows. They describe no transaction, and an input cannot have features so named.
+BOOKKEEPING_COLUMNS = ("row_no", "n_copies", "last_copy", "split")
+
+
+@dataclass(frozen=True)
+class Roles:
+    """What an input calls its label, its amount and its ids. All its other columns are features.
+
+    The first of ``ids`` is the unique integer that orders the rows, if the input has it.
+    """
+
+    label: str = "label"
+    amount: str = "amount"
+    ids: Sequence[str] = ID_COLUMNS
+
+    def own_names(self, columns: Sequence[str]) -> list[str]:
+        """The columns as jobs call them: ``label``, ``amount`` and ``row_id``, and no export's spelling."""
+        renames = {title: name for name, title in CSV_NAMES.items() if name not in columns}
+        for given, name in zip((self.label, self.amount, *self.ids[:1]), ("label", "amount", "row_id")):
+            if given in columns:
+                renames = {old: new for old, new in renames.items() if new != name} | {given: name}
+        names = [renames.get(name, name) for name in columns]
+        folded = [name.lower() for name in names]
+        if clashing := sorted({name for name in folded if folded.count(name) > 1 or name in BOOKKEEPING_COLUMNS[1:]}):
+            raise SchemaError(f"Cannot use the transactions: rename the column {', '.join(clashing)}")
+        return names
+
+
+def feature_columns(frame: DataFrame, ids: Sequence[str] = ID_COLUMNS) -> list[str]:
+    """Every column but the ids and the label, in table order."""
+    return [name for name in frame.columns if name not in (*ids, "row_id", "label", *BOOKKEEPING_COLUMNS)]
+
+
+def numeric_features(frame: DataFrame, ids: Sequence[str] = ID_COLUMNS) -> list[str]:
+    """The numeric ones among the ``feature_columns``."""
+    return [name for name in feature_columns(frame, ids) if isinstance(frame.schema[name].dataType, NumericType)]
+
 
 def require_columns(frame: DataFrame, expected: Mapping[str, type[DataType]], table: str) -> None:
     """Raise one ``SchemaError`` that lists every missing or wrongly typed column."""
@@ -39,9 +77,10 @@ def require_columns(frame: DataFrame, expected: Mapping[str, type[DataType]], ta
         raise SchemaError(f"Cannot use the {table}: {'; '.join(problems)}")
 
 
-def require_transactions(frame: DataFrame) -> None:
-    """Check for an integer ``row_id``, the numeric features and a numeric ``label``."""
-    require_columns(frame, {"row_id": IntegralType, **dict.fromkeys(MEASURES, NumericType)}, "transactions")
+def require_transactions(frame: DataFrame, features: Sequence[str] = FEATURES) -> None:
+    """Check for an integer ``row_id``, the numeric ``features`` and a numeric ``label``."""
+    expected = {"row_id": IntegralType, **dict.fromkeys((*features, "label"), NumericType)}
+    require_columns(frame, expected, "transactions")
 
 
 def require_scorable(frame: DataFrame) -> None:
