@@ -9,8 +9,9 @@ from cardsieve.schema import require_transactions
 from cardsieve.session import concurrently
 from cardsieve.sources.csv_exports import read_export, validate, write_export
 from cardsieve.sources.csv_lines import read_lines
+from cardsieve.sources.csv_tables import CsvFields
 from cardsieve.sources.outputs import JobOutput
-from cardsieve.sources.tables import first_available
+from cardsieve.sources.tables import first_available, read_csv
 
 
 def ingest_exports(spark: SparkSession, sources: str | Sequence[str], location: str) -> DataFrame:
@@ -23,6 +24,23 @@ def ingest_exports(spark: SparkSession, sources: str | Sequence[str], location:
     return output.read("transactions")
 
 
+def ingest_csv_table(spark: SparkSession, sources: str | Sequence[str], location: str) -> DataFrame:
+    """Load CSV files of any one header into ``table`` under inferred types, with unused lines in ``quarantine``."""
+    table, rejects = read_csv(spark, first_available(spark, sources))
+    with JobOutput(spark, location) as output:
+        output.report(columns=dict(table.dtypes))
+        output.write_all(table=table, quarantine=rejects)
+    return output.read("table")
+
+
+def ingest_csv_cells(spark: SparkSession, sources: str | Sequence[str], location: str) -> DataFrame:
+    """The same for files that have nothing in common: ``cells`` has a row per value, typed file by file."""
+    cells, rejects = CsvFields.of(read_lines(spark, first_available(spark, sources))).cells()
+    with JobOutput(spark, location) as output:
+        output.write_all(cells=cells, quarantine=rejects)
+    return output.read("cells")
+
+
 def exports_to_clean_table(spark: SparkSession, sources: str | Sequence[str], location: str) -> DataFrame:
     """Go from the first available source to ``clean_transactions``, with malformed lines in ``quarantine``."""
     source = first_available(spark, sources)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.plans.ingest import export_transactions, exports_to_clean_table, ingest_exports
+from cardsieve.plans.ingest import export_transactions, exports_to_clean_table, ingest_csv_cells, ingest_exports
 from cardsieve.queries.inputs import FEATURE_LIST, FENCED_CTE, NULLED_FEATURES, main_delivery
 from cardsieve.schema import CSV_NAMES, FEATURES
 from cardsieve.session import scratch_location
-from cardsieve.sources.csv_exports import file_shapes, infer_columns, validate
+from cardsieve.sources.csv_exports import file_shapes, rejected_lines
 from cardsieve.sources.csv_lines import read_lines, with_headers
+from cardsieve.sources.csv_tables import infer_columns
 from cardsieve.sources.line_archive import archived_folder, unpack_archive
 from cardsieve.sources.tables import first_available, load_table
 
@@ -17,8 +18,9 @@ _MISSING = "('', 'NA', 'NaN', 'null')"
 _FIELDS_CTE = """split AS MATERIALIZED (
     SELECT *, line_no > 1 AND trim(line_text, ' ' || chr(13)) <> '' AS is_record,
         len(regexp_extract_all(line_text, '"')) % 2 = 1 AS unclosed,
-        [trim(regexp_replace(trim(f, ' '), '^"(.*)"$', '\\1'), ' ') FOR f IN regexp_extract_all(
-            regexp_replace(line_text, '\\r$', '') || ',', '((?:[^,"]|"[^"]*")*),', 1)] AS fields
+        [if(f LIKE '"%"', trim(replace(f[2:-2], '""', '"'), ' '), f) FOR f IN [trim(g, ' ') FOR g IN regexp_extract_all(
+            regexp_replace(if(line_no = 1, ltrim(line_text, chr(65279)), line_text), '\\r$', '') || ',',
+            '((?:[^,"]|"[^"]*")*),', 1)]] AS fields
     FROM export_lines),
 lines AS (
     SELECT split.*, top.fields AS header, top.unclosed AS header_unclosed
@@ -59,8 +61,7 @@ CSV_INGEST_SQL = f"WITH {JUDGED_LINES_CTE} SELECT * EXCLUDE (folder) FROM record
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line that ingestion would reject, with the first rule that it breaks."""
-    _, rejects = validate(with_headers(load_table(spark, data_dir, "export_lines")))
-    return rejects
+    return rejected_lines(with_headers(load_table(spark, data_dir, "export_lines")))
 
 
 CSV_REJECTED_LINES_SQL = f"""WITH {JUDGED_LINES_CTE}
@@ -86,6 +87,31 @@ FROM (SELECT *, if(used AND field NOT IN {_MISSING}, field, NULL) AS x FROM cell
 GROUP BY file_name, pos, column_name"""
 
 
+def csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every export under its own file's inferred types; lines that fit no header are quarantined."""
+    return ingest_csv_cells(spark, unpacked_exports(spark, data_dir), scratch_location(spark, "cells"))
+
+
+CSV_INFERRED_READ_SQL = f"""WITH {_FIELDS_CTE},
+cells AS (
+    SELECT file_name, line_no, unnest(range(len(header)))::INT AS pos, unnest(header) AS column_name,
+        unnest([if(f IN {_MISSING}, NULL, f) FOR f IN fields]) AS x
+    FROM lines WHERE is_record AND NOT (unclosed OR header_unclosed) AND len(fields) = len(header) AND fields <> header),
+types AS (
+    SELECT file_name, pos, CASE
+        WHEN count(x) = 0 THEN 'empty'
+        WHEN bool_and(x IS NULL OR (regexp_full_match(x, '[+-]?[0-9]+') AND try_cast(x AS BIGINT) IS NOT NULL))
+            THEN 'integer'
+        WHEN bool_and(regexp_full_match(x, '{_DECIMAL}')) THEN 'double'
+        ELSE 'string' END AS inferred_type
+    FROM cells GROUP BY file_name, pos)
+SELECT file_name, line_no, pos, column_name, inferred_type,
+    if(inferred_type = 'integer', try_cast(x AS BIGINT), NULL) AS integer_value,
+    if(inferred_type = 'double', try_cast(x AS DOUBLE), NULL) AS double_value,
+    if(inferred_type = 'string', x, NULL) AS string_value
+FROM cells JOIN types USING (file_name, pos)"""
+
+
 def csv_first_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each file in the first of the folders 'current', 'primary' and 'fallback' that exists."""
     location = unpacked_exports(spark, data_dir)

@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.errors import SchemaError
 from cardsieve.functions.values import quoted
 from cardsieve.functions.vectors import is_complete
 from cardsieve.operators.numbering import number_rows
-from cardsieve.schema import CSV_NAMES, ID_COLUMNS, MEASURES, WIDTH, require_points, require_transactions
-from cardsieve.session import materialize
+from cardsieve.schema import CSV_NAMES, FEATURES, MEASURES, WIDTH, Roles, require_points, require_transactions
+from cardsieve.session import store
 from cardsieve.sources import folders
 from cardsieve.sources.csv_exports import validate
 from cardsieve.sources.csv_lines import read_lines
+from cardsieve.sources.csv_tables import CsvFields, first_header
+from cardsieve.sources.outputs import resolve
 
 logger = logging.getLogger(__name__)
 
 _PARQUET_MAGIC = b"PAR1"
-# What identifies a row of an ingested export, and of a table of merged deliveries.
-_COMPOUND_KEYS = (("file_name", "line_no"), ("merge_no", "row_id"))
+# What identifies a row read from a file, and of a table of merged deliveries, and what else is no content.
+_COMPOUND_KEYS = {("file_name", "line_no"): (), ("merge_no", "row_id"): ("source",)}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,52 +39,70 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def first_available(spark: SparkSession, locations: str | Sequence[str]) -> str:
     """The first location that holds a file. Only absence moves on; any other failure is raised."""
     locations = list(map(str, [locations] if isinstance(locations, str | PathLike) else locations))
-    for location in locations:
+    for location in (resolve(spark, given) for given in locations):
         if next(folders.data_files(spark, location), None):
             logger.info("Reading %s", location)
             return location
     raise FileNotFoundError(f"None of these locations holds a file: {', '.join(locations)}")
 
 
-def read_transactions(spark: SparkSession, locations: str | Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The checked transactions at the first available location, and any rejected CSV lines.
+def read_csv(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """A CSV file with any header, or a folder of such files, as a table of inferred types, and its rejected lines."""
+    lines = read_lines(spark, location)
+    table, rejects = CsvFields.of(lines).table(first_header(lines))
+    return table.drop("file_name", "line_no"), rejects
 
-    The location may hold Parquet, CSV under the table's own column names, or CSV exports. Rows from exports
-    and from merged deliveries have no unique id, so they are numbered in their order of arrival.
+
+def read_transactions(
+    spark: SparkSession, locations: str | Sequence[str], features: Sequence[str] = FEATURES, roles: Roles = Roles()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The transactions at the first available location, which must have ``features``, and any rejected CSV lines.
+
+    The location may hold Parquet, CSV exports, or CSV with any other header. Rows without a unique id are
+    numbered in their order of arrival.
     """
     location, rejects = first_available(spark, locations), None
     first_file = next(folders.data_files(spark, location))
     if folders.read_bytes(spark, first_file, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
-        transactions = spark.read.parquet(location)
-    elif "row_id" in spark.read.csv(first_file, header=True).columns:
-        transactions = _read_table_dump(spark, location)
+        table = spark.read.parquet(location)
+        table = table.withColumnsRenamed(dict(zip(table.columns, roles.own_names(table.columns), strict=True)))
+        if not {"row_id", "line_no"} & set(table.columns):
+            table = table.selectExpr("_metadata.file_path AS file_name", "_metadata.row_index AS line_no", "*")
     else:
-        transactions, rejects = validate(read_lines(spark, location))
-        if transactions.isEmpty():
-            header = ", ".join(CSV_NAMES.values())
-            raise SchemaError(f"No usable record at {location}; a CSV export needs the columns {header}")
-    transactions = _with_unique_ids(transactions)
-    require_transactions(transactions)
+        table, rejects = _read_csv_transactions(read_lines(spark, location), roles)
+        if table.isEmpty():
+            raise SchemaError(f"No usable record at {location}")
+    transactions = _with_unique_ids(table)
+    require_transactions(transactions, features)
     return transactions, rejects
 
 
+def _read_csv_transactions(lines: DataFrame, roles: Roles) -> tuple[DataFrame, DataFrame]:
+    if roles == Roles() and not lines.where("places IS NOT NULL").isEmpty():
+        return validate(lines)
+    header = first_header(lines)
+    known = (*MEASURES, *CSV_NAMES.values(), roles.label, roles.amount, *roles.ids[:1])
+    table, rejects = CsvFields.of(lines).table(header, numeric=known)
+    table = table.toDF(*roles.own_names(table.columns))
+    # Tools that know no missing integers write ids and labels as 1.0.
+    whole = {"row_id": "bigint", **dict.fromkeys(roles.ids[1:], "bigint"), "label": "int"}
+    casts = {
+        name: F.expr(f"if({quoted(name)} % 1 = 0, try_cast({quoted(name)} AS {whole[name]}), NULL)")
+        for name, kind in table.dtypes
+        if name in whole and kind != "string"
+    }
+    return table.withColumns(casts), rejects
+
+
 def _with_unique_ids(table: DataFrame) -> DataFrame:
-    for key in _COMPOUND_KEYS:
+    for key, dropped in _COMPOUND_KEYS.items():
         if set(key) <= set(table.columns):
-            return materialize(number_rows(table, key).drop(*key, "source").withColumnRenamed("row_no", "row_id"))
+            if "row_id" in table.columns and "row_id" not in key:
+                return table.drop(*key)
+            return store(number_rows(table, key).drop(*key, *dropped).withColumnRenamed("row_no", "row_id"), "numbered")
     return table
 
 
-def _read_table_dump(spark: SparkSession, location: str) -> DataFrame:
-    text = spark.read.csv(location, header=True, enforceSchema=False, mode="FAILFAST")
-    casts = {
-        **dict.fromkeys(ID_COLUMNS, "bigint(CAST({} AS decimal(38, 0)))"),
-        **dict.fromkeys(MEASURES, "double({})"),
-        "label": "int(nanvl(double({}), NULL))",
-    }
-    return text.selectExpr(*(casts.get(name, "{}").format(quoted(name)) for name in text.columns)).toDF(*text.columns)
-
-
 def read_points(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
     """The ``complete_points`` of the first available Parquet table. A matrix keyed by ``row_id`` will do too."""
     table = spark.read.parquet(first_available(spark, locations))

@@ -186,6 +186,7 @@ def export_lines() -> pa.Table:
         ("primary", "_header only.csv"): [csv_header()],
         ("primary", "lower=100%.csv"): [csv_header().lower(), *usual[:2]],
         ("fallback", "c.csv"): [csv_header(EXPORT_ORDER), csv_record(EXPORT_ORDER, amount=9, label="1.0")],
+        ("fallback", "marked.csv"): ["\ufeff" + csv_header(quote='"'), usual[0], csv_record(label=2)],
         ("fallback", "twice.csv"): [csv_header().replace("V2,", "V1,"), usual[0]],
         ("Current", "d.csv"): ['"a,b", c', "1,", "2,NA", '"a,b",c'],
     }

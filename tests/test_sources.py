@@ -1,6 +1,7 @@
 """Finding input, reading CSV files, and publishing output."""
 
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +12,10 @@ from cardsieve.functions.values import nan_to_null
 from cardsieve.plans.deliveries import merge
 from cardsieve.plans.ingest import export_transactions, exports_to_clean_table, ingest_exports
 from cardsieve.queries.inputs import main_delivery
+from cardsieve.sources import folders
 from cardsieve.sources.csv_exports import EXPORT_ORDER
 from cardsieve.sources.csv_lines import read_lines
-from cardsieve.sources.outputs import JobOutput, published, read_output, read_report
+from cardsieve.sources.outputs import JobOutput, published, read_output, read_report, resolve
 from cardsieve.sources.tables import first_available, read_transactions
 from tests.made_up import csv_header, csv_record
 
@@ -60,7 +62,7 @@ def test_only_absence_moves_on_to_the_next_source(spark, tmp_path):
     sources = [tmp_path / name for name in ("absent", "empty", "junk", "good")]
 
     assert first_available(spark, sources) == str(tmp_path / "junk")
-    with pytest.raises(SchemaError, match="needs the columns Time, V1"):
+    with pytest.raises(SchemaError, match="no column time_s, v1"):
         read_transactions(spark, sources)
     with pytest.raises(Exception, match="No FileSystem for scheme"):
         first_available(spark, ["nonsense://host/a.csv", tmp_path / "good"])
@@ -72,7 +74,7 @@ def test_a_csv_dump_of_the_table_reads_like_the_table(spark, odd_dir, tmp_path):
     transactions = main_delivery(spark, odd_dir)
     transactions.toPandas().to_csv(tmp_path / "dump.csv", index=False)
     found, rejects = read_transactions(spark, [tmp_path / "dump.csv"])
-    assert rejects is None and found.dtypes == transactions.dtypes
+    assert rejects.isEmpty() and found.dtypes == transactions.dtypes
     assert sorted(found.collect()) == sorted(nan_to_null(transactions).collect())
 
 
@@ -95,7 +97,8 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     export_transactions(transactions, tmp_path)
     frauds = transactions.where("label = 1").repartition(3)
     assert export_transactions(frauds, tmp_path).count() == frauds.count()
-    headers = [file.read_text().splitlines()[0] for file in (tmp_path / "current" / "export").glob("*.csv")]
+    files = Path(resolve(spark, published(tmp_path, "export"))).glob("*.csv")
+    headers = [file.read_text().splitlines()[0] for file in files]
     assert headers == [csv_header(EXPORT_ORDER)] * 3
 
 
@@ -115,14 +118,31 @@ def test_a_stopped_run_leaves_the_last_complete_one_and_nothing_is_deleted(spark
     run(3)
     assert read_output(spark, tmp_path, "numbers").count() == 3
     assert read_report(spark, tmp_path) == {"table_rows": {"numbers": 3}}
-    assert len(list(tmp_path.glob("_history/*/numbers"))) == 1 and (tmp_path / "notes.txt").exists()
+    assert len(list(tmp_path.glob("run-*/numbers"))) == 3 and (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("step", ["report.json", "_COMPLETE"])
+def test_a_stop_while_publishing_leaves_the_last_complete_run(spark, tmp_path, monkeypatch, step):
+    with JobOutput(spark, tmp_path) as output:
+        output.write("numbers", spark.range(1))
+
+    def write_or_stop(spark, location, text, write=folders.write_text):
+        if location.endswith(step):
+            raise InterruptedError
+        write(spark, location, text)
+
+    monkeypatch.setattr(folders, "write_text", write_or_stop)
+    with pytest.raises(InterruptedError), JobOutput(spark, tmp_path) as output:
+        output.write("numbers", spark.range(2))
+    assert read_output(spark, tmp_path, "numbers").count() == read_report(spark, tmp_path)["table_rows"]["numbers"] == 1
 
 
 def test_working_files_go_to_the_configured_folder(spark):
     assert session.scratch_location(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_that_folder_they_go_to_the_warehouse():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    unconfigured = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert [session.shared_folder(unconfigured)] == chosen == ["hdfs:///warehouse/scratch"]
