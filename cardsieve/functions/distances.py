@@ -130,3 +130,15 @@ def kth_distance_bound(queries: np.ndarray, targets: np.ndarray, k: int) -> np.n
             minima = np.minimum.reduceat(left[rows] @ right.T, groups, axis=1)
             bound[rows] = np.partition(minima, k - 1, axis=1)[:, k - 1]
     return np.sqrt(np.maximum(bound, 0))
+
+
+def likely_nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of each query with ``k`` or a few more targets: its nearest, as far as single precision tells."""
+    left, right = distance_factors(queries, targets, np.float32)
+    groups = np.arange(0, len(targets), max(1, len(targets) // (4 * k)))
+    last, pairs = min(k, len(groups)) - 1, []
+    for rows in row_steps(len(queries), len(targets)):
+        scores = left[rows] @ right.T
+        limit = np.partition(np.minimum.reduceat(scores, groups, axis=1), last, axis=1)[:, last]
+        pairs.append(np.flatnonzero(scores <= limit[:, None]) + rows.start * len(targets))
+    return np.divmod(np.concatenate(pairs), len(targets))

@@ -5,6 +5,7 @@ is close to the plane halfway between the two pivots, and only such cells does i
 on a few axes, this follows the density of the data and uses all dimensions.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,13 +30,14 @@ from cardsieve.functions.vectors import to_matrix
 from cardsieve.operators.tiles import Columns
 
 # Smaller cells prune better but are visited more, and a visit is a shuffled row. They shrink below
-# CELL_ROWS only to give every core some work.
+# CELL_ROWS only to spread a small input over SMALL_INPUT_CELLS tasks.
 MIN_CELL_ROWS, CELL_ROWS = 1024, 16_384
-MAX_CELLS = 8192
+SMALL_INPUT_CELLS = 16
 BANDED_VISITORS = 12
 
 _SAMPLE_ROWS_PER_CELL = 32
 _PIVOT_REFINEMENTS = 4
+_PIVOTS_PLACED_AT_ONCE = 256
 _PAIRS_PER_PIECE = 32_768
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -48,25 +50,59 @@ def sample_vectors(points: DataFrame, n_points: int, size: int, purpose: str, se
     return to_matrix(drawn.where(f"draw < {share}D").orderBy("draw").limit(size).toArrow()["features"])
 
 
+def cell_count(n_points: int) -> int:
+    """How many cells suit an exact search. It follows from the data alone, and never stops growing with it.
+
+    Beyond the root of the points, finding a point's cells would cost more than searching one of them.
+    """
+    return max(min(n_points // MIN_CELL_ROWS, SMALL_INPUT_CELLS), min(n_points // CELL_ROWS, math.isqrt(n_points)))
+
+
+def place_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    """About ``n_pivots`` distinct centres of a shuffled sample. Many are placed in two levels, district by district."""
+    n_districts = n_pivots if n_pivots <= _PIVOTS_PLACED_AT_ONCE else math.isqrt(n_pivots)
+    centres = _refine_pivots(sample, n_districts)
+    if n_districts == n_pivots:
+        return centres
+    homes = nearest(sample, centres)
+    districts = (sample[homes == home] for home in np.unique(homes))
+    pivots = [_refine_pivots(own, math.ceil(n_pivots * len(own) / len(sample))) for own in districts]
+    return np.unique(np.concatenate(pivots), axis=0)
+
+
+def _refine_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    pivots = sample[:n_pivots]
+    for _ in range(_PIVOT_REFINEMENTS):
+        counts, sums = sums_by_center(sample, nearest(sample, pivots), len(pivots))
+        pivots = np.unique(sums[counts > 0] / counts[counts > 0, None], axis=0)
+    return pivots
+
+
+def along_routes(routed: DataFrame) -> DataFrame:
+    """One row for each stop of a ``route``, with ``home``, ``cell`` and ``resident``, for ``compare_in_tiles``.
+
+    That reads its rows twice, so the routes should be stored.
+    """
+    return (
+        routed.selectExpr("*", "route[0] AS home", "posexplode_outer(route) AS (stop, cell)")
+        .selectExpr("*", "stop = 0 AS resident")
+        .drop("route", "stop")
+    )
+
+
 @dataclass(frozen=True)
 class Cells:
-    """The Voronoi cells of a bounded number of distinct pivots."""
+    """The Voronoi cells of distinct pivots, at most about the root of the points in number."""
 
     pivots: np.ndarray
 
     @classmethod
-    def fit(cls, points: DataFrame, n_points: int, width: int) -> "Cells":
-        """Place pivots among a sample of ``(id, features)``. They affect the speed, never the result."""
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        n_cells = min(max(n_points // CELL_ROWS, min(n_points // MIN_CELL_ROWS, 2 * cores)), MAX_CELLS)
+    def fit(cls, points: DataFrame, n_points: int, width: int, n_cells: int | None = None) -> "Cells":
+        """Place pivots among a sample of ``(id, features)``. Neither the cluster nor the row order affects them."""
+        n_cells = cell_count(n_points) if n_cells is None else n_cells
         if n_cells < 2:
             return cls(np.zeros((1, width)))
-        sample = sample_vectors(points, n_points, n_cells * _SAMPLE_ROWS_PER_CELL, "pivots")
-        pivots = sample[:n_cells]
-        for _ in range(_PIVOT_REFINEMENTS):
-            counts, sums = sums_by_center(sample, nearest(sample, pivots), len(pivots))
-            pivots = np.unique(sums[counts > 0] / counts[counts > 0, None], axis=0)
-        return cls(pivots)
+        return cls(place_pivots(sample_vectors(points, n_points, n_cells * _SAMPLE_ROWS_PER_CELL, "pivots"), n_cells))
 
     def with_home(self, points: DataFrame) -> DataFrame:
         """Add ``home``, the cell in which each point resides."""
@@ -76,24 +112,15 @@ class Cells:
 
         return points.withColumn("home", F.arrow_udf(home, "int")("features"))
 
-    def route(self, points: DataFrame, reach: str) -> DataFrame:
-        """Add ``home``, ``cell`` and ``resident`` for ``compare_in_tiles``.
-
-        Each point resides at home, and visits every cell, its own included, that comes within ``reach``.
-        """
+    def with_route(self, points: DataFrame, reach: float) -> DataFrame:
+        """Add ``route``: each point's home, then every cell, its own included, that comes within ``reach``."""
         if len(self.pivots) == 1:
-            routed = points.selectExpr("*", "array(0, 0) AS route")
-        else:
+            return points.selectExpr("*", "array(0, 0) AS route")
 
-            def route(features: pa.Array, reaches: pa.Array) -> pa.Array:
-                return self.routes(to_matrix(features), reaches.to_numpy())
+        def route(features: pa.Array) -> pa.Array:
+            return self.routes(to_matrix(features), np.full(len(features), reach))
 
-            routed = points.withColumn("route", F.arrow_udf(route, "array<int>")("features", F.expr(reach)))
-        return (
-            routed.selectExpr("*", "route[0] AS home", "posexplode_outer(route) AS (stop, cell)")
-            .selectExpr("*", "stop = 0 AS resident")
-            .drop("route", "stop")
-        )
+        return points.withColumn("route", F.arrow_udf(route, "array<int>")("features"))
 
     def routes(self, vectors: np.ndarray, reach: np.ndarray) -> pa.Array:
         """Per vector: its home, then the cells that it visits. All error is on the side of visiting."""
@@ -112,12 +139,11 @@ class Cells:
         return pa.ListArray.from_arrays(starts + np.arange(len(starts)), cells.astype(np.int32))
 
     def pairs_within(
-        self, visitors: Columns, residents: Columns, reach: np.ndarray, span: np.ndarray, once: bool = False
+        self, visitors: Columns, residents: Columns, reach: np.ndarray, once: bool = False
     ) -> Iterator[Pairs]:
         """Yield ``(visitor rows, resident rows, distances)`` of a tile's pairs within the visitor's reach.
 
-        A visitor's pairs come in one piece. Residents further than its ``span`` along the line between
-        the two pivots may be skipped, which loses nothing if the span is the whole reach.
+        A visitor's pairs come in one piece.
         """
         left, right = distance_factors(visitors["features"], residents["features"], np.float32)
         limit = np.minimum(reach * reach * (1 + 1e-6), np.finfo(left.dtype).max).astype(left.dtype)
@@ -132,7 +158,7 @@ class Cells:
             return i[close], j[close], distance[close]
 
         pending, n_pending = [], 0
-        for rows, columns in self._bands(visitors, residents, reach, span, once):
+        for rows, columns in self._bands(visitors, residents, reach, once):
             i, j = np.divmod(np.flatnonzero(left[rows] @ right[columns].T <= limit[rows, None]), len(columns))
             pending.append((rows[i], columns[j]))
             n_pending += len(i)
@@ -155,18 +181,12 @@ class Cells:
             return self._turns(residents["features"][j], residents["home"][j], other)
 
         reach = np.full(len(visitors["id"]), radius)
-        for i, j, distance in self.pairs_within(visitors, residents, reach, reach, once=True):
+        for i, j, distance in self.pairs_within(visitors, residents, reach, once=True):
             cases, case = np.unique(visitors["home"][i] * np.int64(n_residents) + j, return_inverse=True)
             first, second = visitor_turn[i], per_pair(resident_turn, *np.divmod(cases, n_residents))[case]
             ours = (first < second) | ((first == second) & (visitors["id"][i] < residents["id"][j]))
             yield i[ours], j[ours], distance[ours]
 
-    def spans(self, visitors: Columns, residents: Columns, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """The span that each pair needs in order to be found; 0 within one cell."""
-        line = self.pivots[residents["home"][j]] - self.pivots[visitors["home"][i]]
-        length = np.linalg.norm(line, axis=1)
-        return row_dots(residents["features"][j] - visitors["features"][i], line) / np.where(length, length, 1)
-
     def _turns(self, vectors: np.ndarray, home: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Of two points, the one with the lower turn is the pair's visitor; ``other`` is its partner's cell.
 
@@ -184,7 +204,7 @@ class Cells:
         return int(self.pivots.var(axis=0).argmax())
 
     def _bands(
-        self, visitors: Columns, residents: Columns, reach: np.ndarray, span: np.ndarray, once: bool
+        self, visitors: Columns, residents: Columns, reach: np.ndarray, once: bool
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield small groups of visitors, each with the residents that are near it along one line.
 
@@ -208,7 +228,7 @@ class Cells:
                 line /= np.linalg.norm(line)
                 middle = line @ (self.pivots[here] + self.pivots[home]) / 2
                 places, own = residents["features"] @ line - middle, visitors["features"][rows] @ line - middle
-                low, high = -own if once else own, own + span[rows]
+                low, high = -own if once else own, own + reach[rows]
             order = np.argsort(high)
             for step in row_steps(len(rows), len(places)):
                 group = order[step]

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from cardsieve.functions.draws import random_index
 from cardsieve.functions.vectors import group_rows, to_arrow, to_matrix
 from cardsieve.operators.lookups import Sized, fields_of, join_groups
+from cardsieve.session import shuffle_partitions
 
 # The expected visitors, and residents, of a full tile.
 MIN_TILE_SIDE, MAX_TILE_SIDE = 2048, 32_768
@@ -52,6 +53,18 @@ def compare_in_tiles(rows: DataFrame, cell: Sequence[str], compare: Comparison,
     """
     sliced, n_tasks = _slice_cells(rows, cell)
     tile = [*cell, "visitor_slice", "resident_slice"]
+    return _compare_arranged(sliced.repartition(n_tasks, *tile), cell, tile, compare, schema)
+
+
+def compare_in_cells(rows: DataFrame, cell: Sequence[str], compare: Comparison, schema: str) -> DataFrame:
+    """``compare_in_tiles`` for cells that are known to be of bounded size. It reads the rows only once."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return _compare_arranged(rows.repartition(n_tasks, *cell), cell, cell, compare, schema)
+
+
+def _compare_arranged(
+    rows: DataFrame, cell: Sequence[str], tile: Sequence[str], compare: Comparison, schema: str
+) -> DataFrame:
     result = StructType.fromDDL(f"{fields_of(rows, cell)}, {schema}")
     arrow_schema = to_arrow_schema(result)
 
@@ -67,8 +80,7 @@ def compare_in_tiles(rows: DataFrame, cell: Sequence[str], compare: Comparison,
         for table, bounds in _whole_groups(batches, tile):
             yield from _to_batches(table.select(cell), compare_tiles(table, bounds), arrow_schema)
 
-    arranged = sliced.repartition(n_tasks, *tile).sortWithinPartitions(*tile, "resident")
-    return arranged.mapInArrow(compare_partition, result)
+    return rows.sortWithinPartitions(*tile, "resident").mapInArrow(compare_partition, result)
 
 
 def compare_with_few(
@@ -115,7 +127,7 @@ def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
     # Small inputs get as many tasks as repay their start; large ones enough to keep each task short.
     worthwhile = max(n_pairs / (8 * MIN_TILE_SIDE**2), n_rows / (4 * MIN_TILE_SIDE))
     needed = max(4 * n_pairs / MAX_TILE_SIDE**2, n_rows / ROWS_PER_TASK)
-    n_tasks = math.ceil(max(1, min(worthwhile, 2 * cores), min(needed, 100 * cores)))
+    n_tasks = math.ceil(max(1, min(worthwhile, 2 * cores), needed))
 
     def slices(count: str, own: str) -> str:
         n_slices = f"int(ceil({count} / {side}))"

@@ -3,9 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
-from cardsieve.operators import cells, components, neighbors
+from cardsieve.operators import cells, components, lookups, neighbors
+from cardsieve.operators.approximate_neighbors import approximate_neighbors
 from cardsieve.operators.dbscan import Setting, dbscan, find_clusters
+from cardsieve.operators.smote import oversample
 from cardsieve.plans.preparation import balance_points
 from cardsieve.queries import neighbors as queries
 from cardsieve.sources.tables import load_table
@@ -72,6 +75,29 @@ def test_shortened_search_keeps_its_recall_in_every_label(spark, request, folder
         assert (rows.distance <= rows.point_id.map(furthest) + 1e-12).mean() >= 0.9
 
 
+def test_approximate_neighbours_depend_neither_on_the_cores_nor_on_the_storage(spark, monkeypatch):
+    points = as_points(spark, np.random.default_rng(11).normal(0, 1, (5000, 8)))
+    results = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        results.append(sorted(approximate_neighbors(points.repartition(1 + cores % 5), 8).collect()))
+    assert results[0] == results[1] and len(results[0]) == 25_000
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_flood_of_equal_minority_rows_makes_no_heavy_join_key(spark, monkeypatch):
+    heaviest = []
+
+    def record(rows, groups, keys, size, join=lookups.join_many_groups):
+        heaviest.append(groups.groupBy().max(size).first()[0])
+        return join(rows, groups, keys, size)
+
+    monkeypatch.setattr(lookups, "join_many_groups", record)
+    x = np.vstack([np.full((100, 3), 9.0), np.random.default_rng(12).normal(0, 1, (200, 3))])
+    rows = oversample(as_points(spark, x), 3, {0: 300, 1: 600}, first_id=1000).where("base_id < 100").collect()
+    assert heaviest[0] < 20 and {(*row.features, row.neighbor_id < 6) for row in rows} == {(9, 9, 9, True)}
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_synthetic_rows_lie_between_near_minority_neighbours(spark, odd_dir):
     ids, x, labels = brute_force.read_points(odd_dir)
