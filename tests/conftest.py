@@ -7,15 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
 
 from cardsieve.operators import (
     cells,
+    centroid_index,
     components,
     duplicates,
     lookups,
     matrices,
     neighbors,
     numbering,
+    sampling,
     selection,
     tiles,
 )
@@ -26,6 +29,7 @@ from tests.comparing import plan_of
 
 _TIGHT_LIMITS = {
     cells: {"MIN_CELL_ROWS": 20, "CELL_ROWS": 40, "BANDED_VISITORS": 2},
+    centroid_index: {"MIN_INDEXED": 2},
     components: {"EDGES_PER_TASK": 150},
     duplicates: {"BROADCAST_FINGERPRINTS": 0},
     line_archive: {"LINES_PER_PIECE": 7},
@@ -33,6 +37,7 @@ _TIGHT_LIMITS = {
     matrices: {"MERGE_FAN_IN": 2},
     neighbors: {"CELL_ROWS": 12},
     numbering: {"ID_RANGE_BITS": 3},
+    sampling: {"FEW_CLASSES": 1},
     selection: {"FETCHED_VALUES": 4, "SLOTS_PER_BRACKET": 4},
     tiles: {"MIN_TILE_SIDE": 24, "MAX_TILE_SIDE": 24},
 }
@@ -55,18 +60,20 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def forbid_unscalable_plans():
-    """Fail any test that collects or stores the result of a cross join or of a row-at-a-time Python function."""
+    """Fail any test that collects, stores or writes the result of a cross join or a row-at-a-time Python function."""
 
-    def guarded(action):
-        def run(frame, *args, **kwargs):
-            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
-            return action(frame, *args, **kwargs)
+    def guarded(action, frame_of):
+        def run(subject, *args, **kwargs):
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame_of(subject)))
+            return action(subject, *args, **kwargs)
 
         return run
 
     with pytest.MonkeyPatch.context() as patch:
         for name in ("checkpoint", "collect", "toArrow"):
-            patch.setattr(DataFrame, name, guarded(getattr(DataFrame, name)))
+            patch.setattr(DataFrame, name, guarded(getattr(DataFrame, name), lambda frame: frame))
+        for name in ("parquet", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name), lambda writer: writer._df))
         yield
 
 
