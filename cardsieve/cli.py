@@ -13,29 +13,44 @@ from cardsieve.operators.logistic import load_models
 from cardsieve.plans import cleaning, deliveries, fraud_models, ingest, preparation, prototypes
 from cardsieve.plans.classifier_study import compare_classifiers
 from cardsieve.plans.cluster_study import compare_clusterings, prepare_matrix
-from cardsieve.plans.density_search import search_settings
-from cardsieve.schema import WIDTH
+from cardsieve.plans.density_search import search_settings, search_transactions
+from cardsieve.plans.shared_holdout import compare_on_shared_holdout
+from cardsieve.plans.table_study import study_any_table
+from cardsieve.schema import WIDTH, Roles
 from cardsieve.session import build_session
+from cardsieve.sources.folders import child
+from cardsieve.sources.outputs import JobOutput
 from cardsieve.sources.tables import first_available, read_points, read_transactions
 from cardsieve.streaming import transactions as streaming
 from cardsieve.streaming.exports import ingest_arriving_exports
+from cardsieve.streaming.plumbing import bounded_reader
 from cardsieve.streaming.scores import monitor_scorers
 
 logger = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, argparse.Namespace], object]
 
+# Where a job that is handed ready rows keeps the lines that reading them left out. Parquet readers skip the folder.
+INPUT_FOLDER = "_input"
 
-def _transactions(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
+
+def _transactions(spark: SparkSession, locations: str | Sequence[str], output_location: str) -> DataFrame:
     transactions, rejects = read_transactions(spark, locations)
-    if rejects is not None and (n_rejects := rejects.count()):
-        logger.warning("Left out %d malformed lines; the ingest job lists them", n_rejects)
+    if rejects is not None:
+        with JobOutput(spark, child(output_location, INPUT_FOLDER)) as output:
+            output.quarantine(rejects)
+        if n_rejects := output.row_counts["quarantine"]:
+            logger.warning("Left out %d malformed lines; see %s", n_rejects, output.path("quarantine"))
     return transactions
 
 
+def _parquet(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
+    return spark.read.parquet(first_available(spark, locations))
+
+
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     source = first_available(spark, args.input)
-    return spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    return bounded_reader(spark).schema(spark.read.parquet(source).schema).parquet(source)
 
 
 def _on_locations(job: Callable) -> Job:
@@ -43,7 +58,7 @@ def _on_locations(job: Callable) -> Job:
 
 
 def _on_transactions(job: Callable) -> Job:
-    return lambda spark, args: job(_transactions(spark, args.input), args.output)
+    return lambda spark, args: job(_transactions(spark, args.input, args.output), args.output)
 
 
 def _on_points(job: Callable) -> Job:
@@ -58,23 +73,26 @@ def _on_stream(job: Callable, *settings: Job) -> Job:
     return run
 
 
+def _study_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    study_any_table(spark, args.input, args.output, Roles(args.label, args.amount, tuple(args.ids)))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    deliveries.merge(_transactions(spark, args.input), args.source, args.output)
+    deliveries.merge(_transactions(spark, args.input, args.output), args.source, args.output)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    delivery = spark.read.parquet(first_available(spark, args.input))
-    fraud_models.score_delivery(delivery, spark.read.parquet(args.models), args.output)
+    fraud_models.score_delivery(_parquet(spark, args.input), _parquet(spark, args.models), args.output)
 
 
 def _continue_kmeans(spark: SparkSession, args: argparse.Namespace) -> None:
-    starts = load_codebooks(spark.read.parquet(args.codebooks))
+    starts = load_codebooks(_parquet(spark, args.codebooks))
     prototypes.continue_kmeans(read_points(spark, args.input), WIDTH, starts, args.output)
 
 
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     source = first_available(spark, args.input)
-    ingest_arriving_exports(spark.readStream, source, args.output, args.every).awaitTermination()
+    ingest_arriving_exports(bounded_reader(spark), source, args.output, args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -95,13 +113,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     saved_models = "a Parquet table of saved models"
     add("compare-classifiers", _on_locations(compare_classifiers), "train with and without preparation, and compare")
-    add(
-        "compare-clusterings",
-        lambda spark, args: compare_clusterings(spark, args.input, args.output, args.sample_rows),
-        "cluster in three ways, and score each",
-    ).add_argument("--sample-rows", type=int, help="cluster only a uniform sample of this size")
+    add("compare-on-holdout", _on_locations(compare_on_shared_holdout), "the same on one untouched test set")
+    any_table = add("study-table", _study_table, "train both classifiers on any labelled table, categories included")
+    any_table.add_argument("--label", default=Roles.label, help="the column that is 1 for fraud and 0 otherwise")
+    any_table.add_argument("--amount", default=Roles.amount, help="the column whose outliers are removed")
+    any_table.add_argument("--ids", nargs="*", default=Roles.ids, help="the unique id, then other non-features")
+    add("compare-clusterings", _on_locations(compare_clusterings), "cluster in three ways, and score each")
     add("search-dbscan", _on_locations(search_settings), "score 24 DBSCAN settings on a table of vectors")
+    add("search-transactions", _on_locations(search_transactions), "the same on scaled, distinct transactions")
     add("ingest", _on_locations(ingest.ingest_exports), "load CSV exports and quarantine malformed lines")
+    add("ingest-csv", _on_locations(ingest.ingest_csv_table), "load CSV files of any header under inferred types")
     add("clean-exports", _on_locations(ingest.exports_to_clean_table), "go from CSV exports to a clean table")
     add("export", _on_transactions(ingest.export_transactions), "write transactions as CSV exports")
     add("clean", _on_transactions(cleaning.clean_table), "drop repeats and non-fraud amount outliers")
@@ -123,20 +144,20 @@ def build_parser() -> argparse.ArgumentParser:
         "stream-filter",
         _on_stream(
             streaming.filter_outliers,
-            lambda spark, args: cleaning.StageCounts.of(group_copies(_transactions(spark, args.history))).fences,
+            lambda spark, args: cleaning.StageCounts.of(group_copies(_transactions(spark, args.history, args.output))).fences,
         ),
         "drop arriving non-fraud amount outliers",
         history="the transactions on which to fit the fences",
     )
     add(
         "stream-alerts",
-        _on_stream(streaming.raise_alerts, lambda spark, args: load_models(spark.read.parquet(args.models))),
+        _on_stream(streaming.raise_alerts, lambda spark, args: load_models(_parquet(spark, args.models))),
         "raise fraud alerts on arriving transactions",
         models=saved_models,
     )
     add(
         "stream-metrics",
-        _on_stream(monitor_scorers, lambda spark, args: _transactions(spark, args.labels)),
+        _on_stream(monitor_scorers, lambda spark, args: _transactions(spark, args.labels, args.output)),
         "keep each scorer's precision and recall current",
         labels="the labelled transactions",
     )

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import correlation
 from cardsieve.operators.collinearity import variance_inflation
-from cardsieve.plans.classifier_study import HEATMAP_FEATURES, SPOT_CHECK_FEATURES
+from cardsieve.plans.classifier_study import HEATMAP_PART, SPOT_CHECK_PART
 from cardsieve.plans.cleaning import cleaned
 from cardsieve.queries.inputs import CLEANED_CTE, cells_sql, main_delivery
 from cardsieve.schema import FEATURES
 
+HEATMAP_FEATURES, SPOT_CHECK_FEATURES = FEATURES[HEATMAP_PART], FEATURES[SPOT_CHECK_PART]
+
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every ordered pair of features, on the rows where both are finite."""
