@@ -117,6 +117,8 @@ def _join_by_weight(rows: DataFrame, groups: Sized, keys: Sequence[str], size: s
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for roughly how much memory a value takes."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 24L, (sum, x) -> sum + {_bytes_of('x', kind.elementType)}), 8)"
     return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8L"
