@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.text import column, text_of
+from cardsieve.operators.lookups import Sized
 
 MESSAGE_START, MESSAGE_END, TURN_BREAK = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
 # Stands for a line feed inside a role, where a real one would end the role.
 _ROLE_LINE_FEED = "<|lf|>"
 FOLDED_AT_ONCE = 128
+_LAST_PART = 2**63 - 1
 
 
 def format_conversations(
@@ -26,27 +28,32 @@ def format_conversations(
     role_column: str = "role",
     text_column: str = "text",
     loss_roles: Sequence[str] = ("assistant",),
+    max_turns: int = 4096,
 ) -> DataFrame:
-    """One row per conversation: its ``keys``, ``n_messages``, the ``formatted`` text and ``loss_spans``.
+    """One row per conversation: its ``keys``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``.
 
     The spans ``(start, end)`` count code points from 0, end exclusive, and cover just the texts of
     ``loss_roles``. Turns are taken in order of their number, those without one last, and ties by role and
     text. A null role or text is empty. Repeated rows all stay. Rows with a null key form one conversation.
 
-    A conversation becomes a single string and has to fit one task. To cut endless ones into several
-    examples, add a key such as ``turn DIV 1000``.
+    ``part`` is null unless a conversation has more than ``max_turns`` rows, and so might not fit one task.
+    Such a one gets a row for each range of that many turn numbers, and ``part`` puts those rows in order.
     """
-    number, role = column(turn_column), text_of(role_column)
-    turn = F.struct(number.isNull(), number, role.alias("role"), text_of(text_column).alias("text"))
-    turn = turn.cast(f"struct<unnumbered:boolean, number:{dict(turns.dtypes)[turn_column]}, role:string, text:string>")
-    grouped = turns.groupBy(F.struct(*map(column, keys)).alias("key"))
-    ordered = grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    number = column(turn_column).cast("bigint").alias("number")
+    texts = text_of(role_column).alias("role"), text_of(text_column).alias("text")
+    rows = turns.select(F.struct(*map(column, keys)).alias("key"), number, *texts)
+    long_ones = Sized.of(rows.groupBy("key").count().where(F.col("count") > max_turns))
+    marked = rows.join(long_ones.join_side, "key", "left")
+    part = F.expr(f"if(count IS NULL, NULL, ifnull(number DIV {max_turns}, {_LAST_PART})) AS part")
+
+    turn = F.struct(F.isnull("number").alias("unnumbered"), "number", "role", "text")
+    ordered = marked.groupBy("key", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     alone = F.transform("turns", lambda turn: F.array(_message(turn["role"], F.array(turn["text"]))))
-    merged = ordered.select("key", _fold(alone, _merge_messages).alias("messages"))
+    merged = ordered.select("key", "part", _fold(alone, _merge_messages).alias("messages"))
     pieces = F.flatten(F.transform("messages", lambda message: _render(message, loss_roles)))
-    rendered = merged.select("key", F.size("messages").alias("n_messages"), _fold(pieces, _append).alias("whole"))
-    return rendered.selectExpr("key.*", "n_messages", "whole.text AS formatted", "whole.spans AS loss_spans")
+    rendered = merged.withColumns({"n_messages": F.size("messages"), "whole": _fold(pieces, _append)})
+    return rendered.selectExpr("key.*", "part", "n_messages", "whole.text AS formatted", "whole.spans AS loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:

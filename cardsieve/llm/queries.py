@@ -82,22 +82,28 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rul
 """
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, **settings) -> DataFrame:
     """Format conversations, and digest the turns and the loss-masked text that can be read back from them."""
-    read_back = format_conversations(turns).select(
+    formatted = F.col("formatted")
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = format_conversations(turns, **settings).withColumn("turns", read_turns(formatted)).select(
         "conv_id",
-        read_turns(F.col("formatted")).alias("turns"),
-        F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(listed, "").alias("listed"),
+        F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).alias("n_chars"),
     )
-    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    # SHA-256 cannot be taken piecewise, so the parts of a long conversation have to meet for its digests.
+    in_order = (F.expr(f"array_join(sort_array(collect_list((part, {name}))).{name}, '')") for name in ("listed", "loss"))
+    long_ones = read_back.where("part IS NOT NULL").groupBy("conv_id").agg(F.sum("n_turns"), *in_order, F.sum("n_chars"))
+    return read_back.where("part IS NULL").drop("part").union(long_ones).selectExpr(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "n_turns",
+        "sha2(listed, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "n_chars AS formatted_chars",
     )
 
 

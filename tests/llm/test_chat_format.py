@@ -50,22 +50,24 @@ def test_hostile_odd_and_very_long_conversations_are_read_back_exactly(spark):
         assert n_messages == len(list(groupby(role for role, _ in turns)))
 
 
-def test_a_further_key_cuts_a_conversation_into_examples(spark):
-    turns = table(spark, [(1, turn, "user", "x") for turn in range(5)], TURN).withColumn("part", F.expr("turn DIV 2"))
-    found = format_conversations(turns, ["conv_id", "part"], loss_roles=["user"])
-    assert sorted(found.select("part", F.size("loss_spans")).collect()) == [(0, 2), (1, 2), (2, 1)]
+def test_an_endless_conversation_is_formatted_in_parts_and_loses_nothing(spark):
+    rows = [(1, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(25)]
+    turns = table(spark, [*rows, (1, None, "assistant", "last"), (2, 3, "user", "a"), (2, 50, "user", "b")], TURN)
+    found = format_conversations(turns, max_turns=10).orderBy("conv_id", "part")
+    assert found.select("conv_id", "n_messages").collect() == [(1, 10), (1, 10), (1, 5), (1, 1), (2, 1)]
+    assert_same_rows(conversation_digests(turns, max_turns=10).collect(), conversation_digests(turns).collect())
 
 
 def test_an_empty_table(spark):
     assert conversation_digests(table(spark, [], TURN)).collect() == []
 
 
-def test_digests_of_the_supplied_conversations_need_one_shuffle_and_no_python(spark, data_dir):
+def test_digests_of_the_supplied_conversations_need_no_python(spark, data_dir):
     expected = []
     turns = pq.read_table(f"{data_dir}/conversations.parquet").to_pandas().sort_values("turn")
     for conv_id, own in turns.groupby("conv_id"):
         loss = "".join(own.text[own.role == "assistant"])
         expected.append((conv_id, len(own), sha256("".join(own.role + "\n" + own.text + "\n")), len(loss), sha256(loss)))
     digests = conversation_digests(read_table(spark, data_dir, "conversations"))
-    assert plan_of(digests).count("Exchange") == 1 and "Python" not in plan_of(digests)
+    assert "Python" not in plan_of(digests)
     assert_same_rows(digests.drop("formatted_chars").collect(), expected)
