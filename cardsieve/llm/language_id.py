@@ -96,11 +96,12 @@ class LanguageIdentifier:
         max_grams: int = 1_000_000,
         seed: int = 42,
     ) -> "LanguageIdentifier":
-        """Learn from the rows that have a language and a non-empty text; repeated rows count each time.
+        """Learn from the rows that have a language and a non-empty text; copies of a text count once.
 
         A language with more than ``sample_bytes`` of text is learned from a seeded sample of whole texts,
         of that size on average and never empty. The trees keep at most ``max_grams`` longest n-grams in
-        all, those most frequent within their language, which bounds what is broadcast.
+        all, those most frequent within their language, which bounds what is broadcast. A column of
+        over 10,000 different values holds no languages, and is a ``DataError``.
         """
         text = text_of(text_column)
         rows = labelled.select(
@@ -117,7 +118,7 @@ class LanguageIdentifier:
         schema = "name string, language bigint, rate double, n_bytes bigint"
         quotas = F.broadcast(small_frame(labelled.sparkSession, quotas, schema))
 
-        sample = rows.join(quotas, "name").where("draw <= rate")
+        sample = rows.join(quotas, "name").where("draw <= rate").select("language", "text").distinct()
         counted = count_grams(sample, F.col("language"), F.col("text"), order + 1).join(quotas, "language")
         commonest = counted.orderBy(F.expr("count / n_bytes").desc(), "language", "gram").limit(max_grams)
         owners, grams, counts = (c.to_numpy() for c in commonest.select("language", "gram", "count").toArrow())

@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 @pytest.mark.parametrize(
     ("name", "n_rows"),
-    [("language_id", 8), ("line_dedup", 13), ("simhash_near_dedup", 9), ("source_mixing", 13), ("bpe_encoding", 13)],
+    [("language_id", 9), ("line_dedup", 13), ("simhash_near_dedup", 9), ("source_mixing", 13), ("bpe_encoding", 13)],
 )
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, n_rows):
     rows = [(*row, "en", None, None) for row in with_odd_ids([*ODD_TEXTS, prose("en", 100_000, 0)])]
