@@ -24,6 +24,8 @@ from cardsieve.session import materialize
 LONGEST_LEXICON_WORD = 64
 # A task pools the words of this much text before it hands their counts to Spark.
 POOLED_BYTES = 8 << 20
+# Of a very long text, the words in this many bytes are encoded at once.
+ENCODED_BYTES = 2 << 20
 _COMPILED_AT_ONCE = 20_000
 
 
@@ -104,15 +106,19 @@ class BpeCodec:
     def _encoder(self, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
         lexicon = Transducer(**self.lexicon.open())
 
-        def encode(texts: pa.Array) -> pa.ListArray:
-            words, bounds = split_words(texts)
+        def encode_words(words: pa.Array) -> pa.ListArray:
             words = words.dictionary_encode()
             known, owners, ids = lexicon.look_up(words.dictionary)
             unseen = np.flatnonzero(~known)
             merged = vocabulary.encode_words(words.dictionary.take(unseen).to_pylist())
             owners = np.concatenate([owners, np.repeat(unseen, merged.value_lengths().to_numpy())])
             ids_by_word = lists_by_owner(owners, np.concatenate([ids, merged.flatten().to_numpy()]), len(known))
-            return join_lists(ids_by_word.take(words.indices), bounds)
+            return ids_by_word.take(words.indices)
+
+        def encode(texts: pa.Array) -> pa.ListArray:
+            words, bounds = split_words(texts)
+            encoded = [encode_words(words[rows]) for rows in slices(words, ENCODED_BYTES)] or [encode_words(words)]
+            return join_lists(pa.concat_arrays(encoded), bounds)
 
         return encode
 

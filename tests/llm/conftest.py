@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cardsieve.llm import batches, byte_grams, simhash
+from cardsieve.llm import batches, bpe, byte_grams, simhash
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def documents(data_dir) -> dict[int, dict]:
 @pytest.fixture
 def small_slices(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 700)
+    monkeypatch.setattr(bpe, "ENCODED_BYTES", 4000)
     monkeypatch.setattr(byte_grams, "WINDOW_BYTES", 501)
     monkeypatch.setattr(byte_grams, "POOLED_BYTES", 3000)
     monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 37)
