@@ -3,10 +3,13 @@
 A vector resides in the cell of its nearest pivot. It can have a neighbour in another cell only if it
 is close to the plane halfway between the two pivots, and only such cells does it visit. Unlike a grid
 on a few axes, this follows the density of the data and uses all dimensions.
+
+Small cells spare comparisons, but each has many neighbours. So where cells are many, adjacent ones form
+districts: a vector is shuffled once to each district that it visits, and goes to its cells inside the task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,17 +30,19 @@ from cardsieve.functions.distances import (
 )
 from cardsieve.functions.draws import SEED, random_fraction
 from cardsieve.functions.vectors import to_matrix
-from cardsieve.operators.tiles import Columns
+from cardsieve.operators.tiles import Columns, Comparison, compare_in_tiles, take_rows
 
 # Smaller cells prune better but are visited more, and a visit is a shuffled row. They shrink below
 # CELL_ROWS only to spread a small input over SMALL_INPUT_CELLS tasks.
 MIN_CELL_ROWS, CELL_ROWS = 1024, 16_384
 SMALL_INPUT_CELLS = 16
+# Districts grow to this many cells, as long as this many districts remain.
+DISTRICT_CELLS, MIN_DISTRICTS = 8, 32
 BANDED_VISITORS = 12
 
 _SAMPLE_ROWS_PER_CELL = 32
 _PIVOT_REFINEMENTS = 4
-_PIVOTS_PLACED_AT_ONCE = 256
+_PIVOTS_PLACED_AT_ONCE = 1024
 _PAIRS_PER_PIECE = 32_768
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -59,14 +64,12 @@ def cell_count(n_points: int) -> int:
 
 
 def place_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """About ``n_pivots`` distinct centres of a shuffled sample. Many are placed in two levels, district by district."""
-    n_districts = n_pivots if n_pivots <= _PIVOTS_PLACED_AT_ONCE else math.isqrt(n_pivots)
-    centres = _refine_pivots(sample, n_districts)
-    if n_districts == n_pivots:
-        return centres
-    homes = nearest(sample, centres)
-    districts = (sample[homes == home] for home in np.unique(homes))
-    pivots = [_refine_pivots(own, math.ceil(n_pivots * len(own) / len(sample))) for own in districts]
+    """About ``n_pivots`` distinct centres of a shuffled sample. Many are placed region by region."""
+    if n_pivots <= _PIVOTS_PLACED_AT_ONCE:
+        return _refine_pivots(sample, n_pivots)
+    homes = nearest(sample, _refine_pivots(sample, math.isqrt(n_pivots)))
+    regions = (sample[homes == home] for home in np.unique(homes))
+    pivots = [_refine_pivots(own, math.ceil(n_pivots * len(own) / len(sample))) for own in regions]
     return np.unique(np.concatenate(pivots), axis=0)
 
 
@@ -78,23 +81,31 @@ def _refine_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     return pivots
 
 
-def along_routes(routed: DataFrame) -> DataFrame:
-    """One row for each stop of a ``route``, with ``home``, ``cell`` and ``resident``, for ``compare_in_tiles``.
-
-    That reads its rows twice, so the routes should be stored.
-    """
-    return (
-        routed.selectExpr("*", "route[0] AS home", "posexplode_outer(route) AS (stop, cell)")
-        .selectExpr("*", "stop = 0 AS resident")
-        .drop("route", "stop")
-    )
+def _by_district(pivots: np.ndarray, size: int) -> np.ndarray:
+    """The pivots in runs of ``size``: again and again the most central one left, with the nearest ones left."""
+    left, districts = pivots[squared_distances(pivots, np.median(pivots, axis=0)).argsort(kind="stable")], []
+    while len(left):
+        members = squared_distances(left, left[0]).argsort(kind="stable")[:size]
+        districts.append(left[members])
+        left = np.delete(left, members, axis=0)
+    return np.concatenate(districts)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The Voronoi cells of distinct pivots, at most about the root of the points in number."""
+    """The Voronoi cells of distinct pivots, at most about the root of the points in number.
+
+    Each run of ``district_cells`` cells is a district.
+    """
 
     pivots: np.ndarray
+    district_cells: int = 1
+
+    @classmethod
+    def in_districts(cls, pivots: np.ndarray) -> "Cells":
+        """The cells of the pivots, numbered so that those of a district lie together."""
+        size = min(max(len(pivots) // MIN_DISTRICTS, 1), DISTRICT_CELLS)
+        return cls(_by_district(pivots, size), size)
 
     @classmethod
     def fit(cls, points: DataFrame, n_points: int, width: int, n_cells: int | None = None) -> "Cells":
@@ -102,7 +113,8 @@ class Cells:
         n_cells = cell_count(n_points) if n_cells is None else n_cells
         if n_cells < 2:
             return cls(np.zeros((1, width)))
-        return cls(place_pivots(sample_vectors(points, n_points, n_cells * _SAMPLE_ROWS_PER_CELL, "pivots"), n_cells))
+        sample = sample_vectors(points, n_points, n_cells * _SAMPLE_ROWS_PER_CELL, "pivots")
+        return cls.in_districts(place_pivots(sample, n_cells))
 
     def with_home(self, points: DataFrame) -> DataFrame:
         """Add ``home``, the cell in which each point resides."""
@@ -138,6 +150,32 @@ class Cells:
         cells = np.insert(np.concatenate(stops), starts[:-1], homes)
         return pa.ListArray.from_arrays(starts + np.arange(len(starts)), cells.astype(np.int32))
 
+    def compare_along_routes(self, routed: DataFrame, by: Sequence[str], compare: Comparison, schema: str) -> DataFrame:
+        """``compare_in_tiles`` within each cell and group ``by``, for points with a ``route``; they get ``home``.
+
+        The rows are read twice, so their routes should be stored. The result has ``by`` and ``schema``.
+        """
+        size = self.district_cells
+
+        def compare_cells(visitors: Columns, residents: Columns) -> Iterator[Columns]:
+            for home in np.unique(residents["home"]):
+                if (coming := visitors["stops"] >> home % size & 1).any():
+                    yield from compare(take_rows(visitors, coming > 0), take_rows(residents, residents["home"] == home))
+
+        # A row's stops have a bit for each cell of the district that it visits. A resident has none.
+        bit = f"if(cell DIV {size} = district, shiftleft(1, cell % {size}), 0)"
+        stops = f"aggregate(visited, 0, (bits, cell) -> bits | {bit})"
+        districts = f"array_distinct(transform(visited, cell -> cell DIV {size}))"
+        stay = f"named_struct('district', home DIV {size}, 'stops', 0)"
+        trips = f"transform({districts}, district -> named_struct('district', district, 'stops', {stops}))"
+        rows = (
+            routed.selectExpr("*", "route[0] AS home", "slice(route, 2, size(route)) AS visited")
+            .selectExpr("*", f"inline_outer(array({stay}) || {trips})")
+            .selectExpr("*", "stops = 0 AS resident")
+            .drop("route", "visited")
+        )
+        return compare_in_tiles(rows, [*by, "district"], compare_cells, schema, size).drop("district")
+
     def pairs_within(
         self, visitors: Columns, residents: Columns, reach: np.ndarray, once: bool = False
     ) -> Iterator[Pairs]:

@@ -45,13 +45,16 @@ def with_roles(visitors: DataFrame, residents: DataFrame) -> DataFrame:
     )
 
 
-def compare_in_tiles(rows: DataFrame, cell: Sequence[str], compare: Comparison, schema: str) -> DataFrame:
+def compare_in_tiles(
+    rows: DataFrame, cell: Sequence[str], compare: Comparison, schema: str, widening: int = 1
+) -> DataFrame:
     """Call ``compare(visitors, residents)`` so that every visitor meets every resident of its cell once.
 
     ``rows`` has the non-null ``cell`` columns, a flag ``resident``, an ``id`` by which rows are sliced,
     and the numbers and vectors that ``compare`` needs. The result has the cell columns and those of ``schema``.
+    A ``compare`` that divides its tile further can ask for sides that are ``widening`` times as long.
     """
-    sliced, n_tasks = _slice_cells(rows, cell)
+    sliced, n_tasks = _slice_cells(rows, cell, widening)
     tile = [*cell, "visitor_slice", "resident_slice"]
     return _compare_arranged(sliced.repartition(n_tasks, *tile), cell, tile, compare, schema)
 
@@ -110,7 +113,7 @@ def compare_with_few(
     return visitors.mapInArrow(compare_partition, result)
 
 
-def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
+def _slice_cells(rows: DataFrame, cell: Sequence[str], widening: int) -> tuple[DataFrame, int]:
     """Count each cell's load, copy every row to the tiles of its slice, and choose a number of tasks."""
     loads = Sized.of(
         rows.groupBy(*cell)
@@ -123,10 +126,10 @@ def _slice_cells(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, int]:
 
     # Tiles shrink below their largest size only when there would be too few to occupy the cluster.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    side = int(min(max(math.sqrt(n_pairs / (2 * cores)), MIN_TILE_SIDE), MAX_TILE_SIDE))
+    side = int(min(max(math.sqrt(n_pairs / (2 * cores)), MIN_TILE_SIDE), MAX_TILE_SIDE * widening))
     # Small inputs get as many tasks as repay their start; large ones enough to keep each task short.
     worthwhile = max(n_pairs / (8 * MIN_TILE_SIDE**2), n_rows / (4 * MIN_TILE_SIDE))
-    needed = max(4 * n_pairs / MAX_TILE_SIDE**2, n_rows / ROWS_PER_TASK)
+    needed = max(4 * n_pairs / (MAX_TILE_SIDE * widening) ** 2, n_rows / ROWS_PER_TASK)
     n_tasks = math.ceil(max(1, min(worthwhile, 2 * cores), needed))
 
     def slices(count: str, own: str) -> str:

@@ -35,6 +35,21 @@ def as_points(spark, x: np.ndarray):
 def small_cells(monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 16)
     monkeypatch.setattr(cells, "BANDED_VISITORS", 2)
+    monkeypatch.setattr(cells, "MIN_DISTRICTS", 4)
+
+
+def test_the_cells_keep_growing_with_the_data():
+    counts = [cells.cell_count(10**power) for power in range(4, 13)]
+    assert counts == sorted(set(counts))
+
+
+def test_districts_about_halve_the_shuffle_of_scaled_transactions(data_dir):
+    rows = brute_force.complete(brute_force.distinct(brute_force.read(data_dir, "card_txns")))
+    x = np.random.default_rng(15).permutation(brute_force.scaled(rows, rows))
+    index = cells.Cells.in_districts(cells.place_pivots(x[500:], 360))
+    routes = index.routes(x[:500], np.ones(500)).to_pylist()
+    n_trips = np.mean([len({cell // index.district_cells for cell in route}) for route in routes])
+    assert n_trips < 0.6 * np.mean([len(route) - 1 for route in routes]) and n_trips < 15
 
 
 @pytest.mark.usefixtures("small_cells")
