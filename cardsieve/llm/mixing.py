@@ -78,7 +78,8 @@ class Mixture:
         that share an id, null included, all count and are taken or left together.
         """
         leaf, n_docs, whole_epochs, cut_off, epoch = (unused_name() for _ in range(5))
-        plans = self.leaves.select("leaf", "n_docs", "whole_epochs", "cut_off").toDF(leaf, n_docs, whole_epochs, cut_off)
+        plans = self.leaves.select("leaf", "n_docs", "whole_epochs", "cut_off")
+        plans = plans.toDF(leaf, n_docs, whole_epochs, cut_off)
         planned = join_groups(docs.withColumn(leaf, F.struct(*map(column, self.levels))), plans, [leaf], n_docs)
         in_prefix = epoch_draw(column(self.id_column), F.col(whole_epochs), self.seed) <= F.col(cut_off)
         n_times = F.col(whole_epochs) + F.when(in_prefix, 1).otherwise(0)

@@ -95,8 +95,8 @@ def conversation_digests(turns: DataFrame, **settings) -> DataFrame:
         F.length(formatted).alias("n_chars"),
     )
     # SHA-256 cannot be taken piecewise, so the parts of a long conversation have to meet for its digests.
-    in_order = (F.expr(f"array_join(sort_array(collect_list((part, {name}))).{name}, '')") for name in ("listed", "loss"))
-    long_ones = read_back.where("part IS NOT NULL").groupBy("conv_id").agg(F.sum("n_turns"), *in_order, F.sum("n_chars"))
+    joined = (F.array_join(F.sort_array(F.collect_list(F.struct("part", c)))[c], "") for c in ("listed", "loss"))
+    long_ones = read_back.where("part IS NOT NULL").groupBy("conv_id").agg(F.sum("n_turns"), *joined, F.sum("n_chars"))
     return read_back.where("part IS NULL").drop("part").union(long_ones).selectExpr(
         "conv_id",
         "n_turns",

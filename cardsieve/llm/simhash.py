@@ -74,7 +74,7 @@ def find_near_copies(
     links others too, and its component's id is null only if no member has one.
     """
     grouped = _with_keepers(docs, settings, id_column, text_column)
-    return grouped.select(F.col("document.id").alias(id_column), "fingerprint", F.col("keeper.id").alias("component_id"))
+    return grouped.select("document.id", "fingerprint", "keeper.id").toDF(id_column, "fingerprint", "component_id")
 
 
 def drop_near_copies(

@@ -18,7 +18,8 @@ TRAINING = {language: [prose(language, 60, seed) for seed in range(8)] for langu
 @pytest.fixture(scope="module")
 def identifier(spark) -> LanguageIdentifier:
     rows = [(language, text) for language, texts in TRAINING.items() for text in texts]
-    return LanguageIdentifier.fit(table(spark, [*rows, *rows[:3], (None, "unlabelled"), ("xx", None), ("xx", "")], LABELLED))
+    without_effect = [*rows[:3], (None, "unlabelled"), ("xx", None), ("xx", "")]
+    return LanguageIdentifier.fit(table(spark, rows + without_effect, LABELLED))
 
 
 @pytest.mark.usefixtures("small_slices")
