@@ -10,6 +10,7 @@ from cardsieve.errors import DataError, SchemaError
 from cardsieve.operators.codebooks import load_codebooks
 from cardsieve.operators.duplicates import group_copies
 from cardsieve.operators.logistic import load_models
+from cardsieve.operators.outliers import Fences
 from cardsieve.plans import cleaning, deliveries, fraud_models, ingest, preparation, prototypes
 from cardsieve.plans.classifier_study import compare_classifiers
 from cardsieve.plans.cluster_study import compare_clusterings, prepare_matrix
@@ -90,6 +91,10 @@ def _continue_kmeans(spark: SparkSession, args: argparse.Namespace) -> None:
     prototypes.continue_kmeans(read_points(spark, args.input), WIDTH, starts, args.output)
 
 
+def _fences(spark: SparkSession, args: argparse.Namespace) -> Fences:
+    return cleaning.StageCounts.of(group_copies(_transactions(spark, args.history, args.output))).fences
+
+
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     source = first_available(spark, args.input)
     ingest_arriving_exports(bounded_reader(spark), source, args.output, args.every).awaitTermination()
@@ -142,10 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream-quality", _on_stream(streaming.monitor_quality), "keep hourly quality counts current")
     add(
         "stream-filter",
-        _on_stream(
-            streaming.filter_outliers,
-            lambda spark, args: cleaning.StageCounts.of(group_copies(_transactions(spark, args.history, args.output))).fences,
-        ),
+        _on_stream(streaming.filter_outliers, _fences),
         "drop arriving non-fraud amount outliers",
         history="the transactions on which to fit the fences",
     )

@@ -132,13 +132,15 @@ def kth_distance_bound(queries: np.ndarray, targets: np.ndarray, k: int) -> np.n
     return np.sqrt(np.maximum(bound, 0))
 
 
-def likely_nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of each query with ``k`` or a few more targets: its nearest, as far as single precision tells."""
+def nearest_candidates(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of each query with a few targets, among which are its ``k`` nearest and all that tie with them."""
     left, right = distance_factors(queries, targets, np.float32)
     groups = np.arange(0, len(targets), max(1, len(targets) // (4 * k)))
-    last, pairs = min(k, len(groups)) - 1, []
+    width, precision, last, pairs = targets.shape[1], np.finfo(left.dtype), min(k, len(groups)) - 1, []
     for rows in row_steps(len(queries), len(targets)):
         scores = left[rows] @ right.T
         limit = np.partition(np.minimum.reduceat(scores, groups, axis=1), last, axis=1)[:, last]
+        # Scores err on the low side, by no more than this for a target as near as the limit.
+        limit += 16 * (width + 4) * (precision.eps * (np.abs(left[rows, width]) + np.abs(limit)) + precision.tiny)
         pairs.append(np.flatnonzero(scores <= limit[:, None]) + rows.start * len(targets))
     return np.divmod(np.concatenate(pairs), len(targets))

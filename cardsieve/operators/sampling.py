@@ -84,9 +84,10 @@ def split_by_label(frame: DataFrame, test_share: Fraction = TEST_SHARE, seed: in
 
     key, labelled = _split_key("row_id", seed), frame.where("label IS NOT NULL")
     classes = with_preceding_total(_quota_table(class_sizes(frame), test_share), ["label"], "n_rows", "start")
-    keys = with_preceding_total(labelled.selectExpr("label", f"{key} AS key", "1L AS one"), ["label", "key"], "one", "place")
-    last_in_train = classes.selectExpr("*", "start + quota - 1 AS place").join(keys, ["label", "place"], "left")
-    cutoffs = last_in_train.selectExpr("label", "n_rows AS _size", "key AS _cutoff", "n_rows - quota AS label_test_rows")
+    keys = labelled.selectExpr("label", f"{key} AS _cutoff", "1L AS one")
+    ranked = with_preceding_total(keys, ["label", "_cutoff"], "one", "place")
+    last_in_train = classes.selectExpr("*", "start + quota - 1 AS place").join(ranked, ["label", "place"], "left")
+    cutoffs = last_in_train.selectExpr("label", "n_rows AS _size", "_cutoff", "n_rows - quota AS label_test_rows")
     return join_groups(labelled, cutoffs, ["label"], "_size").selectExpr(
         *map(quoted, frame.columns), f"if({key} <= _cutoff, 'train', 'test') AS split", "label_test_rows"
     )

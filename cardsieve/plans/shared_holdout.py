@@ -41,7 +41,8 @@ def compare_on_shared_holdout(spark: SparkSession, sources: str | Sequence[str],
             treat,
             lambda: output.quarantine(rejects),
         )
-        output.report(features=features, unusable_rows=usable.n_unusable, baseline=baseline_facts, treated=treated_facts)
+        output.report(features=features, unusable_rows=usable.n_unusable)
+        output.report(baseline=baseline_facts, treated=treated_facts)
         output.write("predictions", _predict(split, survivors, features, [baseline, treated]))
 
         scores = ", ".join(f"'{name}', {name}_probability" for name in MODELS)

@@ -96,7 +96,8 @@ CSV_INFERRED_READ_SQL = f"""WITH {_FIELDS_CTE},
 cells AS (
     SELECT file_name, line_no, unnest(range(len(header)))::INT AS pos, unnest(header) AS column_name,
         unnest([if(f IN {_MISSING}, NULL, f) FOR f IN fields]) AS x
-    FROM lines WHERE is_record AND NOT (unclosed OR header_unclosed) AND len(fields) = len(header) AND fields <> header),
+    FROM lines
+    WHERE is_record AND NOT (unclosed OR header_unclosed) AND len(fields) = len(header) AND fields <> header),
 types AS (
     SELECT file_name, pos, CASE
         WHEN count(x) = 0 THEN 'empty'

@@ -11,12 +11,21 @@ from cardsieve.errors import SchemaError
 from cardsieve.functions.values import quoted
 from cardsieve.functions.vectors import is_complete
 from cardsieve.operators.numbering import number_rows
-from cardsieve.schema import CSV_NAMES, FEATURES, MEASURES, WIDTH, Roles, require_points, require_transactions
+from cardsieve.schema import (
+    CSV_NAMES,
+    FEATURES,
+    ID_COLUMNS,
+    MEASURES,
+    WIDTH,
+    Roles,
+    require_points,
+    require_transactions,
+)
 from cardsieve.session import store
 from cardsieve.sources import folders
 from cardsieve.sources.csv_exports import validate
 from cardsieve.sources.csv_lines import read_lines
-from cardsieve.sources.csv_tables import CsvFields, first_header
+from cardsieve.sources.csv_tables import CsvFields, distinct_names, first_header
 from cardsieve.sources.outputs import resolve
 
 logger = logging.getLogger(__name__)
@@ -49,8 +58,9 @@ def first_available(spark: SparkSession, locations: str | Sequence[str]) -> str:
 def read_csv(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """A CSV file with any header, or a folder of such files, as a table of inferred types, and its rejected lines."""
     lines = read_lines(spark, location)
-    table, rejects = CsvFields.of(lines).table(first_header(lines))
-    return table.drop("file_name", "line_no"), rejects
+    header = first_header(lines)
+    table, rejects = CsvFields.of(lines).table(header)
+    return table.drop("file_name", "line_no").toDF(*distinct_names(header)), rejects
 
 
 def read_transactions(
@@ -85,7 +95,7 @@ def _read_csv_transactions(lines: DataFrame, roles: Roles) -> tuple[DataFrame, D
     table, rejects = CsvFields.of(lines).table(header, numeric=known)
     table = table.toDF(*roles.own_names(table.columns))
     # Tools that know no missing integers write ids and labels as 1.0.
-    whole = {"row_id": "bigint", **dict.fromkeys(roles.ids[1:], "bigint"), "label": "int"}
+    whole = {**dict.fromkeys(ID_COLUMNS, "bigint"), "label": "int"}
     casts = {
         name: F.expr(f"if({quoted(name)} % 1 = 0, try_cast({quoted(name)} AS {whole[name]}), NULL)")
         for name, kind in table.dtypes

@@ -100,7 +100,7 @@ def _publisher(location: str, name: str, update: Callable[[DataFrame, int], Data
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        if has_published(spark, location) and read_report(spark, location)["batch_no"] == batch_no > 0:
+        if has_published(spark, location) and read_report(spark, location).get("batch_no") == batch_no > 0:
             # The batch has come again after a stop. It is in the table already, but the state must still see it.
             batch.write.format("noop").mode("append").save()
             return

@@ -4,19 +4,23 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from cardsieve import session
 from cardsieve.errors import SchemaError
 from cardsieve.functions.values import nan_to_null
+from cardsieve.plans.cleaning import cleaned
 from cardsieve.plans.deliveries import merge
 from cardsieve.plans.ingest import export_transactions, exports_to_clean_table, ingest_exports
 from cardsieve.queries.inputs import main_delivery
+from cardsieve.schema import Roles
 from cardsieve.sources import folders
 from cardsieve.sources.csv_exports import EXPORT_ORDER
 from cardsieve.sources.csv_lines import read_lines
 from cardsieve.sources.outputs import JobOutput, published, read_output, read_report, resolve
 from cardsieve.sources.tables import first_available, read_transactions
+from tests.comparing import plan_of
 from tests.made_up import csv_header, csv_record
 
 
@@ -92,6 +96,18 @@ def test_ingested_and_merged_tables_are_read_with_unique_ids(spark, tmp_path):
     assert sorted(merged.select("row_id", "amount").collect()) == [(0, 1.0), (1, 2.0), (2, 4.0)]
 
 
+def test_a_parquet_table_without_ids_is_numbered_and_takes_the_usual_names(spark, tmp_path):
+    pd.DataFrame({"cost": [5.0, 3.0, 4.0], "Time": 0.0, "bad": [0, 1, 0]}).to_parquet(tmp_path / "a.parquet")
+    found, _ = read_transactions(spark, tmp_path, ["amount"], Roles(label="bad", amount="cost"))
+    assert found.columns == ["row_id", "amount", "time_s", "label"]
+    assert sorted(found.collect()) == [(0, 5, 0, 0), (1, 3, 0, 1), (2, 4, 0, 0)]
+
+
+def test_the_fences_read_two_columns_of_the_stored_rows(spark, odd_dir):
+    amounts = cleaned(main_delivery(spark, odd_dir)).where("label = 0").select("amount")
+    assert "ReadSchema: struct<amount:double,label:int>" in plan_of(amounts)
+
+
 def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     transactions = main_delivery(spark, odd_dir)
     export_transactions(transactions, tmp_path)
