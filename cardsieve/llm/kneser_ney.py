@@ -6,7 +6,7 @@ array of hashes; the rare rest stays in a table, and the few look-ups that need
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ SCORER_SCHEMA = "bits double, rare_keys array<bigint>"
 # The discounts of counts 1, 2 and 3 or more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BYTE_VALUES = 256
+_ROWS_PER_TASK = 1_000_000
 # The five primes of XXH64.
 _PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
@@ -61,9 +62,10 @@ class KneserNeyModel:
 
         Executors map at most ``common_entries`` entries of 16 bytes. That number never changes a score.
         """
-        counted = materialize(count_grams(docs, language_key(language_column), text_of(text_column), order))
-        smoothed = materialize(_smooth(materialize(_adjust_counts(counted, order))))
-        entries, n_entries = materialize_counted(_interpolate(smoothed, order))
+        counted, _ = _compact(count_grams(docs, language_key(language_column), text_of(text_column), order))
+        adjusted, _ = _compact(_adjust_counts(counted, order))
+        smoothed, _ = _compact(_smooth(adjusted))
+        entries, n_entries = _compact(_as_entries(_interpolate(smoothed, order)))
 
         is_common = among_most_frequent(entries, common_entries)
         table = entries.where(is_common).select("key", "bits").toArrow().sort_by("key")
@@ -90,6 +92,12 @@ class KneserNeyModel:
         return corrected.withColumn("bits", F.col("bits") + F.zeroifnull(correction)).drop(row, correction)
 
 
+def _compact(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count a table of n-grams. It is far smaller than the corpus, so fewer tasks read it."""
+    stored, n_rows = materialize_counted(frame)
+    return stored.coalesce(max(n_rows // _ROWS_PER_TASK, frame.sparkSession.sparkContext.defaultParallelism)), n_rows
+
+
 def _last_bytes(length: str) -> str:
     return f"gram & (shiftleft(1L, 8 * ({length})) - 1)"
 
@@ -134,30 +142,25 @@ def _smooth(grams: DataFrame) -> DataFrame:
 
 
 def _interpolate(smoothed: DataFrame, order: int) -> DataFrame:
-    """The entries ``(key, count, bits, correction)`` of all n-grams and contexts."""
+    """Add ``lower``, the probability of each n-gram without its first byte, from the shortest n-grams up."""
+    done = smoothed.where("n = 1").withColumn("lower", F.lit(1 / _BYTE_VALUES))
+    for length in range(2, order + 1):
+        # A window holds one n-gram and the at most 256 new ones that end in it.
+        family = f"PARTITION BY language, least(n, {length - 1}), {_last_bytes(str(length - 1))}"
+        inherited = f"coalesce(lower, max(own + backoff * lower) OVER ({family}))"
+        grown = done.unionByName(smoothed.where(f"n = {length}"), allowMissingColumns=True)
+        done = grown.withColumn("lower", F.expr(inherited))
+    return done
+
+
+def _as_entries(grams: DataFrame) -> DataFrame:
+    """``(key, count, bits, correction)`` of all n-grams and contexts."""
     # A leading 1 tells n-grams of different lengths apart, and a minus sign tells contexts from n-grams.
     code = "(shiftleft(1L, 8 * n) | gram)"
-    entries = [
-        smoothed.where("context_count IS NOT NULL").selectExpr(
-            f"xxhash64(language, -shiftright({code}, 8)) AS key",
-            "context_count AS count",
-            "-log2(backoff) AS bits",
-            "-log2(backoff) AS correction",
-        )
-    ]
-    shorter = None
-    for length in range(1, order + 1):
-        grams = smoothed.where(f"n = {length}").withColumn("suffix", F.expr(_last_bytes("n - 1")))
-        if shorter is None:
-            grams = grams.withColumn("lower", F.lit(1 / _BYTE_VALUES))
-        else:
-            grams = grams.join(shorter, ["language", "suffix"])
-        grams = grams.withColumn("probability", F.expr("own + backoff * lower"))
-        grams = materialize(grams) if 1 < length < order else grams
-        costs = "-log2(probability) AS bits", "-log2(probability / (backoff * lower)) AS correction"
-        entries.append(grams.selectExpr(f"xxhash64(language, {code}) AS key", "count", *costs))
-        shorter = grams.selectExpr("language", "gram AS suffix", "probability AS lower")
-    return reduce(DataFrame.unionByName, entries)
+    gram = f"{code}, count, -log2(own + backoff * lower), -log2(own / (backoff * lower) + 1)"
+    context = f"-shiftright({code}, 8), context_count, -log2(backoff), -log2(backoff)"
+    both = grams.selectExpr("language", f"stack(2, {gram}, {context}) AS (code, count, bits, correction)")
+    return both.where("count IS NOT NULL").selectExpr("xxhash64(language, code) AS key", "count", "bits", "correction")
 
 
 class _Scorer:
