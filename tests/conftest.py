@@ -29,7 +29,7 @@ from tests.comparing import plan_of
 
 _TIGHT_LIMITS = {
     cells: {"MIN_CELL_ROWS": 20, "CELL_ROWS": 40, "BANDED_VISITORS": 2, "MIN_DISTRICTS": 3},
-    centroid_index: {"MIN_INDEXED": 2},
+    centroid_index: {"PAIRS_PER_CELL": 1},
     components: {"EDGES_PER_TASK": 150},
     duplicates: {"BROADCAST_FINGERPRINTS": 0},
     line_archive: {"LINES_PER_PIECE": 7},
