@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.text import column, text_of
-from cardsieve.operators.lookups import Sized
+from cardsieve.operators.lookups import Sized, join_groups
+from cardsieve.session import store
 
 MESSAGE_START, MESSAGE_END, TURN_BREAK = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
 # Stands for a line feed inside a role, where a real one would end the role.
 _ROLE_LINE_FEED = "<|lf|>"
 FOLDED_AT_ONCE = 128
-_LAST_PART = 2**63 - 1
 
 
 def format_conversations(
@@ -30,34 +30,53 @@ def format_conversations(
     loss_roles: Sequence[str] = ("assistant",),
     max_turns: int = 4096,
 ) -> DataFrame:
-    """One row per conversation: its ``keys``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``.
+    """One row per conversation: ``keys``, ``part``, ``open_role``, ``n_messages``, ``formatted``, ``loss_spans``.
 
     The spans ``(start, end)`` count code points from 0, end exclusive, and cover just the texts of
     ``loss_roles``. Turns are taken in order of their number, those without one last, and ties by role and
     text. A null role or text is empty. Repeated rows all stay. Rows with a null key form one conversation.
 
     ``part`` is null unless a conversation has more than ``max_turns`` rows, and so might not fit one task.
-    Such a one gets a row for each range of that many turn numbers, and ``part`` puts those rows in order.
+    Such a one gets a row for each run of that many turns, numbered from 0, with spans that count from the
+    part's start. End to end the parts are exactly the whole text. One that begins inside a message names its
+    role as ``open_role``, and does not count it in ``n_messages``.
     """
-    number = column(turn_column).cast("bigint").alias("number")
+    if max_turns < 1:
+        raise ValueError("A part must hold at least one turn")
+    number = column(turn_column).cast("bigint")
     texts = text_of(role_column).alias("role"), text_of(text_column).alias("text")
-    rows = turns.select(F.struct(*map(column, keys)).alias("key"), number, *texts)
-    long_ones = Sized.of(rows.groupBy("key").count().where(F.col("count") > max_turns))
-    marked = rows.join(long_ones.join_side, "key", "left")
-    part = F.expr(f"if(count IS NULL, NULL, ifnull(number DIV {max_turns}, {_LAST_PART})) AS part")
-
-    turn = F.struct(F.isnull("number").alias("unnumbered"), "number", "role", "text")
-    ordered = marked.groupBy("key", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turn = F.struct(number.isNull().alias("unnumbered"), number.alias("number"), *texts)
+    ordered = _collect_turns(turns.select(F.struct(*map(column, keys)).alias("key"), turn.alias("turn")), max_turns)
 
     alone = F.transform("turns", lambda turn: F.array(_message(turn["role"], F.array(turn["text"]))))
-    merged = ordered.select("key", "part", _fold(alone, _merge_messages).alias("messages"))
-    pieces = F.flatten(F.transform("messages", lambda message: _render(message, loss_roles)))
-    rendered = merged.withColumns({"n_messages": F.size("messages"), "whole": _fold(pieces, _append)})
-    return rendered.selectExpr("key.*", "part", "n_messages", "whole.text AS formatted", "whole.spans AS loss_spans")
-
-
-def read_turns(formatted: Column) -> Column:
-    """The turns ``(role, text)`` that a formatted conversation was made from, unmerged and unescaped."""
+    merged = ordered.select(
+        "key",
+        "part",
+        F.expr("if(role_before = turns[0].role, role_before, NULL) AS open_role"),
+        F.expr("role_after <=> element_at(turns, -1).role AS stays_open"),
+        _fold(alone, _merge_messages).alias("messages"),
+    )
+
+    def render(message: Column, place: Column) -> Column:
+        opens = (place > 0) | F.isnull("open_role")
+        closes = (place < F.size("messages") - 1) | ~F.col("stays_open")
+        return _render(message, opens, closes, loss_roles)
+
+    return merged.withColumn("whole", _fold(F.flatten(F.transform("messages", render)), _append)).selectExpr(
+        "key.*",
+        "part",
+        "open_role",
+        "size(messages) - int(open_role IS NOT NULL) AS n_messages",
+        "whole.text AS formatted",
+        "whole.spans AS loss_spans",
+    )
+
+
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The turns ``(role, text)`` of a formatted conversation, unmerged and unescaped. A part needs its open role."""
+    if open_role is not None:
+        reopened = F.concat(_heading(open_role), F.substr(formatted, F.lit(len(TURN_BREAK) + 1)))
+        formatted = F.coalesce(reopened, formatted)
 
     def turns_of(role_and_texts: Column) -> Column:
         role = _unescape(F.replace(role_and_texts[0], F.lit(_ROLE_LINE_FEED), F.lit("\n")))
@@ -73,6 +92,35 @@ def masked_texts(formatted: Column, spans: Column) -> Column:
     return F.transform(spans, lambda span: _unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"])))
 
 
+def _collect_turns(rows: DataFrame, max_turns: int) -> DataFrame:
+    """``(key, part, turns, role_before, role_after)``: at most ``max_turns`` in order, and the roles around them."""
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    long_ones = Sized.of(rows.groupBy("key").count().where(F.col("count") > max_turns))
+    whole = rows.join(long_ones.join_side, "key", "left_anti").groupBy("key").agg(in_order)
+    whole = whole.selectExpr("*", "bigint(NULL) AS part", "string(NULL) AS role_before", "string(NULL) AS role_after")
+    if not long_ones.measured["n_rows"]:
+        return whole
+
+    placed = _with_places(rows.join(long_ones.join_side, "key", "left_semi"))
+    placed = placed.selectExpr("key", "turn", f"place DIV {max_turns} AS part", f"place % {max_turns} AS place")
+    lasts = placed.where(f"place = {max_turns - 1}").selectExpr("key", "part + 1 AS part", "turn.role AS role_before")
+    firsts = placed.where("place = 0").selectExpr("key", "part - 1 AS part", "turn.role AS role_after")
+    framed = placed.unionByName(lasts, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
+    roles = (F.max(name).alias(name) for name in ("role_before", "role_after"))
+    return whole.unionByName(framed.groupBy("key", "part").agg(in_order, *roles).where("size(turns) > 0"))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its conversation. Ranges are sorted apart and offset by those before them."""
+    # Repeated rows differ in nothing but the task that read them, so that is what spreads them over the ranges.
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange("key", "turn", "origin")
+    marks = "spark_partition_id() AS range_no", "monotonically_increasing_id() AS row_no"
+    ranged = store(ranged.sortWithinPartitions("key", "turn").selectExpr("key", "turn", *marks), "long-conversations")
+    sizes = ranged.groupBy("key", "range_no").agg(F.expr("count(*) AS size"), F.expr("max(row_no) + 1 AS end"))
+    shifts = sizes.withColumn("shift", F.expr("sum(size) OVER (PARTITION BY key ORDER BY range_no)") - F.col("end"))
+    return join_groups(ranged, shifts, ["key", "range_no"], "size").selectExpr("key", "turn", "row_no + shift AS place")
+
+
 def _escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\"), F.lit("<\\\\")), F.lit("<|"), F.lit("<\\|"))
 
@@ -101,13 +149,16 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _render(message: Column, loss_roles: Sequence[str]) -> Column:
+def _heading(role: Column) -> Column:
+    return F.concat(F.lit(MESSAGE_START), F.replace(_escape(role), F.lit("\n"), F.lit(_ROLE_LINE_FEED)), F.lit("\n"))
+
+
+def _render(message: Column, opens: Column, closes: Column, loss_roles: Sequence[str]) -> Column:
     """One piece for each text of a message, with the markers around it."""
-    role = F.replace(_escape(message["role"]), F.lit("\n"), F.lit(_ROLE_LINE_FEED))
 
     def piece(text: Column, place: Column) -> Column:
-        before = F.when(place == 0, F.concat(F.lit(MESSAGE_START), role, F.lit("\n"))).otherwise(TURN_BREAK)
-        after = F.when(place == F.size(message["texts"]) - 1, MESSAGE_END).otherwise("")
+        before = F.when(opens & (place == 0), _heading(message["role"])).otherwise(TURN_BREAK)
+        after = F.when(closes & (place == F.size(message["texts"]) - 1), MESSAGE_END).otherwise("")
         end = F.length(before) + F.length(text)
         spans = F.filter(F.array(_span(F.length(before), end)), lambda _: message["role"].isin(*loss_roles))
         return _piece(F.concat(before, text, after), end + F.length(after), spans)

@@ -86,7 +86,8 @@ def conversation_digests(turns: DataFrame, **settings) -> DataFrame:
     """Format conversations, and digest the turns and the loss-masked text that can be read back from them."""
     formatted = F.col("formatted")
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = format_conversations(turns, **settings).withColumn("turns", read_turns(formatted)).select(
+    parts = format_conversations(turns, **settings)
+    read_back = parts.withColumn("turns", read_turns(formatted, F.col("open_role"))).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),

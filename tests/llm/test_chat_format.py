@@ -4,6 +4,7 @@ import random
 from itertools import groupby
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm.chat_format import format_conversations, masked_texts, read_turns
@@ -54,10 +55,32 @@ def test_an_endless_conversation_is_formatted_in_parts_and_loses_nothing(spark):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(25)]
     turns = table(spark, [*rows, (1, None, "assistant", "last"), (2, 3, "user", "a"), (2, 50, "user", "b")], TURN)
     found = format_conversations(turns, max_turns=10).orderBy("conv_id", "part")
-    assert found.select("conv_id", "n_messages").collect() == [(1, 10), (1, 10), (1, 5), (1, 1), (2, 1)]
+    assert found.select("conv_id", "n_messages").collect() == [(1, 10), (1, 10), (1, 6), (2, 1)]
     assert_same_rows(conversation_digests(turns, max_turns=10).collect(), conversation_digests(turns).collect())
 
 
+@pytest.mark.parametrize("max_turns", [1, 7])
+def test_parts_stay_bounded_among_tied_and_repeated_turns_and_add_up_to_the_whole(spark, tight_limits, max_turns):
+    chance = random.Random(5)
+    roles = ["user", "assistant", "assistant", None, "two\nlines<|"]
+    rows = [(1, None, chance.choice(roles), f"unnumbered <| {n}") for n in range(60)]
+    rows += [(None, n // 2 * 1000 - 9000, chance.choice(roles), f"é {n}") for n in range(63)]
+    rows += [(2, 0, "assistant", "again")] * 50 + [(3, 0, "user", None)]
+    turns = table(spark, rows, TURN).repartition(5)
+
+    text, spans = F.col("formatted"), F.col("loss_spans")
+    read = {"turns": read_turns(text, F.col("open_role")), "masked": masked_texts(text, spans)}
+    parts = format_conversations(turns, max_turns=max_turns).withColumns(read).collect()
+    assert max(len(part.turns) for part in parts) == max_turns
+    for whole in format_conversations(turns).withColumns(read).collect():
+        own = sorted((part for part in parts if part.conv_id == whole.conv_id), key=lambda part: part.part)
+        assert [part.part or 0 for part in own] == list(range(len(own)))
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert sum(part.n_messages for part in own) == whole.n_messages
+        assert [turn for part in own for turn in part.turns] == whole.turns
+        assert [masked for part in own for masked in part.masked] == whole.masked
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(table(spark, [], TURN)).collect() == []
 
