@@ -116,8 +116,10 @@ def _deal(records: DataFrame, bucket_bytes: int, level: int) -> tuple[DataFrame,
 
     n_pieces = f"least(ceil(sum(n_bytes) / {capacity}), ceil(count(*) / {MIN_BUCKET_RECORDS})) AS n_pieces"
     oversized = Sized.of(sizes.groupBy(bucket).agg(F.expr(n_pieces)).where("n_pieces > 1"))
-    piece = F.expr(f"pmod(xxhash64({level}, id, stands_for), coalesce(n_pieces, 1))")
-    dealt = hashed.select("*", bucket).join(oversized.join_side, "bucket", "left").withColumn("piece", piece)
+    # Repeated rows differ in nothing but the task that read them, and a retry of that task deals them alike.
+    piece = F.expr(f"pmod(xxhash64({level}, id, stands_for, origin), coalesce(n_pieces, 1))")
+    marked = hashed.select("*", bucket, F.spark_partition_id().alias("origin"))
+    dealt = marked.join(oversized.join_side, "bucket", "left").withColumn("piece", piece).drop("origin")
     return dealt, n_tasks, oversized.measured["n_rows"] > 0
 
 

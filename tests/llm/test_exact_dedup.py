@@ -28,15 +28,21 @@ def test_odd_rows(spark, fold_case):
     assert_same_rows(found, by_hand(rows, lower if fold_case else str))
 
 
-@pytest.mark.usefixtures("either_scale")
-def test_a_flood_of_copies_is_thinned_level_by_level(spark, monkeypatch):
-    spills = []
+@pytest.fixture
+def spills(monkeypatch) -> list:
+    """The spill files of each level, as they are written."""
+    written = []
 
     def record(frame, purpose):
-        spills.append(store(frame, purpose))
-        return spills[-1]
+        written.append(store(frame, purpose))
+        return written[-1]
 
     monkeypatch.setattr(exact_dedup, "store", record)
+    return written
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_a_flood_of_copies_is_thinned_level_by_level(spark, spills):
     rows = with_odd_ids([prose("en", 10, n % 500 if n % 3 else -1) for n in range(1501)])
     assert_same_rows(find_exact_copies(table(spark, rows), bucket_bytes=2000).collect(), by_hand(rows))
     assert len(spills) >= 2
@@ -44,6 +50,13 @@ def test_a_flood_of_copies_is_thinned_level_by_level(spark, monkeypatch):
     assert len(pieces) > 500 and pieces.group_size.max() < 50 and pieces.content.count() < 100
 
 
+def test_a_flood_of_copies_without_ids_is_cut_into_pieces_too(spark, spills):
+    rows = [(None, "The same again")] * 1200
+    found = find_exact_copies(table(spark, rows).repartition(12), bucket_bytes=2000).collect()
+    assert_same_rows(found, by_hand(rows))
+    assert spills[0].toPandas().group_size.max() <= 300
+
+
 def test_the_table_compares_contents_when_all_digests_collide():
     contents = pa.array([b"a", b"b", b"a", b"", b"ab", b"b", b""])
     assert first_equal(contents, np.full(7, -1)).tolist() == [0, 1, 0, 3, 4, 1, 3]
