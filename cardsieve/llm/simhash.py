@@ -27,6 +27,8 @@ BITS = 64
 SHINGLE_SEED = 42
 # A text's shingles are hashed this many at a time.
 SHINGLES_AT_ONCE = 50_000
+# Up to this many points, the strangers that one meets on 16 segments cost less than the further visits on 32.
+COARSE_GRID_POINTS = 50_000_000
 # A cell that is home to more points than this may overfill those around it.
 CROWDED_HOME = 32
 # The visitors of an overfull cell are cut into blocks of about this size, and each pair of blocks is a tile.
@@ -38,15 +40,16 @@ class SimHashSettings:
     """Fingerprints are made of shingles of ``shingle_words``, and link at ``max_distance`` bits or fewer.
 
     ``segments`` never changes the result. At distance 2, each point visits twice that many cells and one
-    more. With 16, one in a million pairs of unrelated texts meets; take 32 for billions of distinct texts.
+    more. About one in 10^6 pairs of unrelated texts meets with 16, and one in 10^10 with 32. If it is not
+    given, the number of distinct fingerprints decides between these two.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
-    segments: int = 16
+    segments: int | None = None
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.max_distance < 0 or self.segments not in (2, 4, 8, 16, 32):
+        if self.shingle_words < 1 or self.max_distance < 0 or self.segments not in (None, 2, 4, 8, 16, 32):
             raise ValueError("SimHash needs a word per shingle, a distance from 0 and 2, 4, 8, 16 or 32 segments")
 
 
@@ -98,7 +101,8 @@ def link_fingerprints(distinct: DataFrame, settings: SimHashSettings = SimHashSe
 
     They connect exactly what all close pairs would, but a tile returns only a spanning forest of its pairs.
     """
-    grid = _Grid(settings.segments, settings.max_distance)
+    segments = settings.segments or (16 if distinct.count() <= COARSE_GRID_POINTS else 32)
+    grid = _Grid(segments, settings.max_distance)
     homes = distinct.select("fingerprint", grid.home(F.col("fingerprint")).alias("home"))
     crowds = homes.groupBy("home").count().where(F.col("count") > CROWDED_HOME)
     overfull = grid.visit(crowds).groupBy("cell").agg(F.expr(f"ceil(sum(count) / {BLOCK_POINTS}) AS n_blocks"))

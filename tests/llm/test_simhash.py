@@ -66,6 +66,16 @@ def test_a_dense_group_does_not_become_all_its_pairs(spark):
     assert link_fingerprints(table(spark, ball, "fingerprint bigint")).count() < 10 * len(ball)
 
 
+def test_many_points_get_a_finer_grid_and_the_same_links(spark, monkeypatch):
+    grids, make_grid = [], simhash._Grid.__init__
+    monkeypatch.setattr(simhash._Grid, "__init__", lambda *given: grids.append(given[1]) or make_grid(*given))
+    prints = table(spark, [(0,), (3,), (-1,), (-2,), (0xFFFF,)], "fingerprint bigint")
+    coarse = link_fingerprints(prints).collect()
+    monkeypatch.setattr(simhash, "COARSE_GRID_POINTS", 4)
+    assert sorted(link_fingerprints(prints).collect()) == sorted(coarse) == [(-2, -1), (0, 3)]
+    assert grids == [16, 32]
+
+
 def test_an_empty_table(spark):
     assert find_near_copies(table(spark, [])).collect() == []
 
