@@ -162,19 +162,27 @@ class Cells:
                 if (coming := visitors["stops"] >> home % size & 1).any():
                     yield from compare(take_rows(visitors, coming > 0), take_rows(residents, residents["home"] == home))
 
-        # A row's stops have a bit for each cell of the district that it visits. A resident has none.
+        rows = self._in_each_district(routed.selectExpr("*", "route[0] AS home"))
+        rows = rows.selectExpr("*", "stops = 0 AS resident").drop("route")
+        return compare_in_tiles(rows, [*by, "district"], compare_cells, schema, size).drop("district")
+
+    def _in_each_district(self, routed: DataFrame) -> DataFrame:
+        """A row per ``district`` visited, with a bit in ``stops`` for each cell, and one without for the resident."""
+        size = self.district_cells
+        if size == 1:
+            rows = routed.selectExpr("*", "posexplode_outer(route) AS (stops, district)")
+            return rows.withColumn("stops", F.expr("least(stops, 1)"))
+
         bit = f"if(cell DIV {size} = district, shiftleft(1, cell % {size}), 0)"
         stops = f"aggregate(visited, 0, (bits, cell) -> bits | {bit})"
         districts = f"array_distinct(transform(visited, cell -> cell DIV {size}))"
         stay = f"named_struct('district', home DIV {size}, 'stops', 0)"
         trips = f"transform({districts}, district -> named_struct('district', district, 'stops', {stops}))"
-        rows = (
-            routed.selectExpr("*", "route[0] AS home", "slice(route, 2, size(route)) AS visited")
+        return (
+            routed.selectExpr("*", "slice(route, 2, size(route)) AS visited")
             .selectExpr("*", f"inline_outer(array({stay}) || {trips})")
-            .selectExpr("*", "stops = 0 AS resident")
-            .drop("route", "visited")
+            .drop("visited")
         )
-        return compare_in_tiles(rows, [*by, "district"], compare_cells, schema, size).drop("district")
 
     def pairs_within(
         self, visitors: Columns, residents: Columns, reach: np.ndarray, once: bool = False
