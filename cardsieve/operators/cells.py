@@ -82,7 +82,14 @@ def _refine_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
 
 
 def _by_district(pivots: np.ndarray, size: int) -> np.ndarray:
-    """The pivots in runs of ``size``: again and again the most central one left, with the nearest ones left."""
+    """The pivots in runs of ``size``: again and again the most central one left, with the nearest ones left.
+
+    That takes quadratic time, so many pivots are first halved along their widest axis, between two runs.
+    """
+    if len(pivots) > _PIVOTS_PLACED_AT_ONCE:
+        in_line = pivots[pivots[:, pivots.var(axis=0).argmax()].argsort(kind="stable")]
+        halves = np.split(in_line, [len(pivots) // (2 * size) * size])
+        return np.concatenate([_by_district(half, size) for half in halves])
     left, districts = pivots[squared_distances(pivots, np.median(pivots, axis=0)).argsort(kind="stable")], []
     while len(left):
         members = squared_distances(left, left[0]).argsort(kind="stable")[:size]
