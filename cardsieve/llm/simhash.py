@@ -76,7 +76,8 @@ def find_near_copies(
     Texts without words link like any others. Repeated rows get the same answer each. A row with a null id
     links others too, and its component's id is null only if no member has one.
     """
-    grouped = _with_keepers(docs, settings, id_column, text_column)
+    rows = _store_fingerprints(docs, settings, id_column, text_column)
+    grouped = join_many_groups(rows, _choose_keepers(rows, settings).drop("holds_keeper"), ["fingerprint"], "size")
     return grouped.select("document.id", "fingerprint", "keeper.id").toDF(id_column, "fingerprint", "component_id")
 
 
@@ -88,12 +89,16 @@ def drop_near_copies(
     Among rows of one id, hashes of the text and then of the whole row decide.
     """
     key, place = unused_name(), unused_name()
-    grouped = _with_keepers(docs, settings, id_column, text_column)
-    keepers = grouped.where("document = keeper").select(F.col("document").alias(key))
-    kept = docs.withColumn(key, document_key(id_column, text_column)).join(keepers, key, "left_semi")
-    others = F.struct(*(column(name) for name in docs.columns if name != text_column))
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(others.cast("string")))
-    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(key, place)
+    rows = _store_fingerprints(docs, settings, id_column, text_column)
+    keepers = _choose_keepers(rows, settings).where("holds_keeper").select(F.col("keeper").alias(key))
+    keyed = docs.withColumn(key, document_key(id_column, text_column))
+    if rows.groupBy("document").count().where("count > 1").count():
+        # Every task thins its own repeats before the shuffle, so a flood of them makes no key of the join heavy.
+        others = F.struct(*(column(name) for name in docs.columns if name != text_column))
+        repeats = Window.partitionBy(key).orderBy(F.xxhash64(others.cast("string")))
+        keyed = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    # The keys are tiny beside the texts, so hashing them spares the sort of the texts.
+    return keyed.join(keepers.hint("shuffle_hash"), key, "left_semi").drop(key, place)
 
 
 def link_fingerprints(distinct: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -177,11 +182,14 @@ class _Grid:
         return pa.record_batch({"a": values[roots[linked]], "b": values[linked]})
 
 
-def _with_keepers(docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str) -> DataFrame:
-    """``(document, fingerprint, keeper)``, where ``keeper`` is the key of the component's first document."""
+def _store_fingerprints(docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str) -> DataFrame:
+    """``(document, fingerprint)`` for each row, where ``document`` is its ``document_key``."""
     rows = docs.select(document_key(id_column, text_column).alias("document"), column(text_column).alias("text"))
-    rows = materialize(with_fingerprints(rows, "text", settings.shingle_words).drop("text"))
+    return materialize(with_fingerprints(rows, "text", settings.shingle_words).drop("text"))
 
+
+def _choose_keepers(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """``(fingerprint, size, keeper, holds_keeper)``, where ``keeper`` is the key of the component's first document."""
     # Equal fingerprints are pooled first, so a group of copies of any size is one point.
     precedence = F.struct(F.col("document.id").isNull().alias("unnamed"), "document")
     pooled = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("size")))
@@ -191,10 +199,12 @@ def _with_keepers(docs: DataFrame, settings: SimHashSettings, id_column: str, te
     linked = materialize(pooled.join(components, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("lead"), F.count("*").alias("n_points"))
     leads = join_many_groups(linked, firsts, ["component"], "n_points").select("fingerprint", "lead")
-    keepers = pooled.join(leads, "fingerprint", "left").selectExpr(
-        "fingerprint", "size", "coalesce(lead, first).document AS keeper"
+    return pooled.join(leads, "fingerprint", "left").selectExpr(
+        "fingerprint",
+        "size",
+        "coalesce(lead, first).document AS keeper",
+        "coalesce(lead, first) = first AS holds_keeper",
     )
-    return join_many_groups(rows, keepers, ["fingerprint"], "size").drop("size")
 
 
 def _fingerprint(words: pa.Array, shingle_words: int) -> int:

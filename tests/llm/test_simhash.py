@@ -1,6 +1,7 @@
 """SimHash fingerprints and their components, against all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -8,7 +9,7 @@ from cardsieve.llm import simhash
 from cardsieve.llm.queries import near_copies
 from cardsieve.llm.simhash import SimHashSettings, drop_near_copies, find_near_copies, link_fingerprints
 from cardsieve.operators.components import connected_components
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, prose, table, with_odd_ids
 
@@ -42,6 +43,14 @@ def test_exactly_one_row_of_each_component_stays(spark):
     assert_same_rows(kept.select("doc_id").collect(), {(component,) for _, _, component in by_hand(ROWS)})
 
 
+def test_repeated_rows_are_thinned_before_the_shuffle_and_other_tables_are_not_ranked(spark):
+    distinct = [(n, prose("en", 80, n)) for n in range(6)]
+    flooded = drop_near_copies(table(spark, distinct + [(None, "one row over and over")] * 300))
+    assert_same_rows(flooded.select("doc_id").collect(), [(None,), *((n,) for n in range(6))])
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(flooded))
+    assert "Window" not in plan_of(drop_near_copies(table(spark, distinct)))
+
+
 @pytest.mark.parametrize(("max_distance", "segments"), [(0, 16), (1, 2), (2, 16), (2, 32), (3, 8)])
 def test_the_grid_join_loses_no_link_when_crowded_cells_are_tiled(spark, monkeypatch, set_conf, max_distance, segments):
     monkeypatch.setattr(simhash, "CROWDED_HOME", 2)
