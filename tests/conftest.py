@@ -10,6 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from cardsieve.operators import (
+    blocks,
     cells,
     centroid_index,
     components,
@@ -28,6 +29,7 @@ from tests import made_up
 from tests.comparing import plan_of
 
 _TIGHT_LIMITS = {
+    blocks: {"BLOCK_ROWS": 50},
     cells: {"MIN_CELL_ROWS": 20, "CELL_ROWS": 40, "BANDED_VISITORS": 2, "MIN_DISTRICTS": 3},
     centroid_index: {"PAIRS_PER_CELL": 1},
     components: {"EDGES_PER_TASK": 150},
