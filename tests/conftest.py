@@ -21,6 +21,7 @@ from cardsieve.operators import (
     numbering,
     sampling,
     selection,
+    silhouette,
     tiles,
 )
 from cardsieve.session import build_session
@@ -41,6 +42,7 @@ _TIGHT_LIMITS = {
     numbering: {"ID_RANGE_BITS": 3},
     sampling: {"FEW_CLASSES": 1},
     selection: {"FETCHED_VALUES": 4, "SLOTS_PER_BRACKET": 4},
+    silhouette: {"MUTUAL_POINTS": 40},
     tiles: {"MIN_TILE_SIDE": 24, "MAX_TILE_SIDE": 24},
 }
 

@@ -53,7 +53,8 @@ def check(spark, request, outcomes):
 
     def run(name: str, folder: str) -> None:
         if (test, name) not in outcomes:
-            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+            siblings = (item for item in request.session.items if item.parent is request.node.parent)
+            cases = [item.callspec.params["name"] for item in siblings if item.originalname == test]
             with ThreadPoolExecutor(max_workers=6) as pool:
                 outcomes.update({(test, case): pool.submit(compare, case, folder) for case in cases})
         outcomes[test, name].result()
